@@ -9,7 +9,7 @@ from shelfcast.functions.columns import log1p_defined, normalize_label
 from shelfcast.operators import outliers as O
 from shelfcast.operators.common import sized_broadcast
 from shelfcast.operators.stats import histogram, kernel_density as kde_op
-from shelfcast.plans.preparation import cleaned_rows
+from shelfcast.plans.preparation import cleaned_table
 from shelfcast.plans.totals import SPRING_2016, _period, history, totals_by_cluster, totals_by_store
 
 # Thresholds of the two repairs: the span trigger and cap, and the October spike.
@@ -116,7 +116,7 @@ def replace_spike_with_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remaining_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows dated 2016-10-07 whose sales still exceed 20,000."""
-    c = cleaned_rows(spark, data_dir)
+    c = cleaned_table(spark, data_dir)
     return c.filter((F.col("date") == F.lit(SPIKE_DATE).cast("date")) & (F.col("sales") > SPIKE_TRIGGER)).select(
         "id", "store_nbr", "products", "sales")
 

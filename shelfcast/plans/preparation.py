@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.clean import CLEAN_COLUMNS, CleanConfig, clean_sales
 from shelfcast.operators.enrich import MERGED_COLUMNS
 from shelfcast.operators.enrich import merge_sources as merge_operator
-from shelfcast.plans.stages import StageRunner, run_key
+from shelfcast.plans.stages import StageRunner, run_key, source_fingerprint
 from shelfcast.session import output_path
-from shelfcast.sources.tables import Sources, load_sources, write_table
+from shelfcast.sources.tables import SCHEMAS, Sources, load_sources, write_table
 
 
 def sources(spark: SparkSession, data_dir: str) -> Sources:
@@ -26,8 +26,21 @@ def cleaned_rows(spark: SparkSession, data_dir: str, config: CleanConfig = Clean
     return clean_sales(merged_rows(spark, data_dir), config)
 
 
+def cleaned_table(spark: SparkSession, data_dir: str, config: CleanConfig = CleanConfig()) -> DataFrame:
+    """The cleaned rows as a committed table in the shared folder, written once per set of inputs.
+
+    Downstream jobs (features, windows, forecasts) start from this table, so
+    their plans begin at a scan instead of repeating the merge and clean
+    lineage; a rerun with unchanged inputs reads the committed table.
+    """
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in SCHEMAS]
+    key = run_key(source_fingerprint(spark, paths), repr(config))
+    runner = StageRunner(spark, output_path(spark, "stages", key))
+    return runner.stage("cleaned", lambda: cleaned_rows(spark, data_dir, config)).select(*CLEAN_COLUMNS)
+
+
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned_rows(spark, data_dir).filter("split = 'train'")
+    return cleaned_table(spark, data_dir).filter("split = 'train'")
 
 
 def merge_sources(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from shelfcast.operators.splits import split_holdout as holdout_op
 from shelfcast.operators.splits import split_ordered as ordered_op
 from shelfcast.operators.stats import pearson
 from shelfcast.operators.timeseries import trailing_means
-from shelfcast.plans.preparation import cleaned_rows, merged_rows, train_rows
+from shelfcast.plans.preparation import cleaned_table, merged_rows, train_rows
 from shelfcast.sources.tables import load_sources
 
 DAILY_WINDOWS = [7, 30, 50, 100, 365]
@@ -73,7 +73,7 @@ def rolling_mean_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_mean_rows(spark: SparkSession, data_dir: str, size: int = 365) -> DataFrame:
     """The literal 365-row trailing mean of sales and promotions down the whole cleaned table."""
-    rows = cleaned_rows(spark, data_dir).select("id", "date", "sales", "promo")
+    rows = cleaned_table(spark, data_dir).select("id", "date", "sales", "promo")
     indexed = row_index(rows, ["date", "id"], name="_pos")
     out = blocked_trailing_mean(indexed, "_pos", {"ma_sales": "sales", "ma_promo": "promo"}, size)
     return out.select("id", "date", "ma_sales", "ma_promo")
@@ -105,7 +105,7 @@ def sales_oil_correlation_by_position(spark: SparkSession, data_dir: str) -> Dat
 
 def split_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last date and row count of the train and horizon parts."""
-    c = cleaned_rows(spark, data_dir)
+    c = cleaned_table(spark, data_dir)
     return c.groupBy("split").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
                                   F.count(F.lit(1)).alias("rows"))
 

@@ -28,6 +28,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Sizes and modification times of every file under ``paths``, so a stage is never reused for changed inputs."""
+    parts = []
+    for path in paths:
+        fs, hpath = _fs_path(spark, path)
+        if not fs.exists(hpath):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return run_key(*sorted(parts))
+
+
 def run_key(*parts: str) -> str:
     """A short stable name for one run's inputs and settings."""
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
