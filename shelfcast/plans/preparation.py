@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.clean import CLEAN_COLUMNS, CleanConfig, clean_sales
 from shelfcast.operators.enrich import MERGED_COLUMNS
 from shelfcast.operators.enrich import merge_sources as merge_operator
-from shelfcast.plans.stages import StageRunner, run_key, source_fingerprint
+from shelfcast.plans.stages import StageRunner, code_version, run_key, source_fingerprint
 from shelfcast.session import output_path
 from shelfcast.sources.tables import SCHEMAS, Sources, load_sources, write_table
 
@@ -34,7 +34,7 @@ def cleaned_table(spark: SparkSession, data_dir: str, config: CleanConfig = Clea
     lineage; a rerun with unchanged inputs reads the committed table.
     """
     paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in SCHEMAS]
-    key = run_key(source_fingerprint(spark, paths), repr(config))
+    key = run_key(source_fingerprint(spark, paths), repr(config), code_version())
     runner = StageRunner(spark, output_path(spark, "stages", key))
     return runner.stage("cleaned", lambda: cleaned_rows(spark, data_dir, config)).select(*CLEAN_COLUMNS)
 
@@ -79,7 +79,10 @@ def prepare_in_stages(spark: SparkSession, data_dir: str, root: str | None = Non
     point loses at most the stage in progress, whose partial folder the rerun
     overwrites.
     """
-    root = root or output_path(spark, "stages", run_key(data_dir, repr(config)))
+    if root is None:
+        paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in SCHEMAS]
+        key = run_key("resumable", source_fingerprint(spark, paths), repr(config), code_version())
+        root = output_path(spark, "stages", key)
     runner = StageRunner(spark, root)
     merged = runner.stage("merged", lambda: merged_rows(spark, data_dir))
     cleaned = runner.stage("cleaned", lambda: clean_sales(merged, config))

@@ -8,7 +8,9 @@ folder without it is a partial output and is overwritten, never appended to.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +45,19 @@ def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return run_key(*sorted(parts))
 
 
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """A hash of the package's source, so stages written by other code are not reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(fh.read())
+    return digest.hexdigest()[:16]
+
+
 def run_key(*parts: str) -> str:
     """A short stable name for one run's inputs and settings."""
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
