@@ -30,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "shelfcast",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -41,25 +42,27 @@ def build_session(master: str | None = None, app_name: str = "shelfcast",
     return spark
 
 
+_SHIPPED: set[int] = set()
+_ARCHIVE: list[str] = []
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make the package importable by Python workers on every executor.
+    """Make the package importable by Python workers, whatever their working directory.
 
-    Pandas UDFs in the forecasting operators import ``shelfcast`` on the
-    executors; on a cluster the package is not installed there, so a zip of it
-    is added to the context once per session.
+    Jobs that run pandas UDFs import ``shelfcast`` inside the workers, where
+    it is not installed; a zip of the package is built once per process and
+    added to each Spark context once.
     """
     sc = spark.sparkContext
-    if getattr(sc, "_shelfcast_shipped", False):
-        return
-    if sc.master.startswith("local"):
-        sc._shelfcast_shipped = True
+    if id(sc) in _SHIPPED:
         return
-    import shutil
-    staging = tempfile.mkdtemp(prefix="shelfcast-zip-")
-    archive = shutil.make_archive(os.path.join(staging, "shelfcast"), "zip",
-                                  os.path.dirname(_PACKAGE_DIR), "shelfcast")
-    sc.addPyFile(archive)
-    sc._shelfcast_shipped = True
+    if not _ARCHIVE:
+        import shutil
+        staging = tempfile.mkdtemp(prefix="shelfcast-zip-")
+        _ARCHIVE.append(shutil.make_archive(os.path.join(staging, "shelfcast"), "zip",
+                                            os.path.dirname(_PACKAGE_DIR), "shelfcast"))
+    sc.addPyFile(_ARCHIVE[0])
+    _SHIPPED.add(id(sc))
 
 
 def shared_dir(spark: SparkSession) -> str:
