@@ -102,3 +102,43 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return WI.batch_profile(wins, ["store_nbr", "products", "date"]).select("batch", "samples", "steps", "features")
 
 
+
+
+from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL
+
+ONE_HOT_VOCABULARY_SQL = f"""
+WITH c AS ({CLEAN_AND_SPLIT_SQL}),
+v AS (SELECT DISTINCT 'products' AS "column", products AS value FROM c WHERE split = 'train' AND products IS NOT NULL
+      UNION ALL SELECT DISTINCT 'city', city FROM c WHERE split = 'train' AND city IS NOT NULL)
+SELECT "column", value, CAST(row_number() OVER (PARTITION BY "column" ORDER BY value COLLATE "C") - 1 AS INTEGER) AS position,
+       "column" || '_' || value AS feature FROM v
+"""
+CYCLICAL_ENCODE_SQL = f"""
+SELECT id, sin(2 * pi() * weekday / 7) AS sin_weekday, cos(2 * pi() * weekday / 7) AS cos_weekday,
+       sin(2 * pi() * (month - 1) / 12) AS sin_month, cos(2 * pi() * (month - 1) / 12) AS cos_month
+FROM ({CLEAN_AND_SPLIT_SQL})
+"""
+LOG_TRANSFORM_SQL = f"""
+SELECT id, CASE WHEN sales > -1 THEN ln(1 + sales) END AS log_sales, CASE WHEN promo > -1 THEN ln(1 + promo) END AS log_promo
+FROM ({CLEAN_AND_SPLIT_SQL})
+"""
+_STEP = "[promo::FLOAT, oil_price::FLOAT, holiday::INT::FLOAT, events::INT::FLOAT]"
+SEQUENCE_WINDOWS_SQL = f"""
+SELECT id, store_nbr, products, date, win AS "window", label FROM (
+  SELECT id, store_nbr, products, date,
+    list({_STEP}) OVER (PARTITION BY store_nbr, products ORDER BY date, id ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS win,
+    row_number() OVER (PARTITION BY store_nbr, products ORDER BY date, id) AS rn,
+    CASE WHEN sales > -1 THEN ln(1 + sales) END AS label
+  FROM ({CLEAN_AND_SPLIT_SQL}) WHERE split = 'train') WHERE rn > 30
+"""
+SCORING_WINDOWS_SQL = f"""
+SELECT id, store_nbr, products, date, CASE WHEN rn > 30 THEN win END AS "window" FROM (
+  SELECT id, store_nbr, products, date, split,
+    list({_STEP}) OVER (PARTITION BY store_nbr, products ORDER BY date, id ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS win,
+    row_number() OVER (PARTITION BY store_nbr, products ORDER BY date, id) AS rn
+  FROM ({CLEAN_AND_SPLIT_SQL})) WHERE split = 'horizon'
+"""
+BATCH_PROFILE_SQL = f"""
+SELECT (pos // 1024)::BIGINT AS batch, count(*) AS samples, 30 AS steps, 4 AS features FROM (
+  SELECT row_number() OVER (ORDER BY store_nbr, products, date) - 1 AS pos FROM ({SEQUENCE_WINDOWS_SQL})) GROUP BY 1
+"""

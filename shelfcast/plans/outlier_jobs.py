@@ -188,3 +188,9 @@ c AS (SELECT h.id, h.store_nbr, h.family, h.sales AS old_sales, m.med AS new_sal
       FROM h LEFT JOIN m USING (store_nbr, family) WHERE h.date = DATE '2016-10-07' AND h.sales > 20000)
 SELECT *, (SELECT count(*) FROM c WHERE new_sales > 20000) AS remaining FROM c
 """
+
+from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL
+
+REMAINING_SPIKES_SQL = f"""
+SELECT id, store_nbr, products, sales FROM ({CLEAN_AND_SPLIT_SQL}) WHERE date = DATE '2016-10-07' AND sales > 20000
+"""

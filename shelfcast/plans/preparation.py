@@ -94,3 +94,79 @@ def resumable_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows produced by the resumable staged run."""
     final, _ = prepare_in_stages(spark, data_dir)
     return final
+
+
+# Reference SQL (DuckDB) over the raw tables.
+_FACTS = """facts AS (
+  SELECT DISTINCT id, date, store_nbr, family, sales, onpromotion FROM sales_history
+  UNION ALL
+  SELECT DISTINCT id, date, store_nbr, family, CAST(NULL AS DOUBLE) AS sales, onpromotion FROM sales_horizon)"""
+_OIL = """oilb AS (
+  SELECT date, first_value(p IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS price
+  FROM (SELECT date, CASE WHEN isnan(dcoilwtico) THEN NULL ELSE dcoilwtico END AS p FROM oil_prices))"""
+_CAL = """cal AS (
+  SELECT date, locale, locale_name, coalesce("type" = 'Event', false) AS ev,
+         coalesce("type" IS NOT NULL AND "type" <> 'Event', false) AS hol
+  FROM holiday_calendar WHERE "type" IS DISTINCT FROM 'Work Day')"""
+_NAT = "locale IS DISTINCT FROM 'Local' AND locale IS DISTINCT FROM 'Regional'"
+_STATE = "locale IS DISTINCT FROM 'Local' AND locale IS DISTINCT FROM 'National'"
+_CITY = "locale IS DISTINCT FROM 'National' AND locale IS DISTINCT FROM 'Regional'"
+_FACT_COLS = """f.id, f.date, f.store_nbr, f.family, f.sales, f.onpromotion, s.city, s.state, s."type", s.cluster,
+  o.price AS oil_price, t.transactions"""
+_SIDE_JOINS = """FROM facts f LEFT JOIN store_info s ON f.store_nbr = s.store_nbr
+  LEFT JOIN oilb o ON o.date = f.date
+  LEFT JOIN (SELECT DISTINCT date, store_nbr, transactions FROM store_transactions) t
+    ON t.date = f.date AND t.store_nbr = f.store_nbr"""
+
+MERGE_SOURCES_SQL = f"""
+WITH {_FACTS}, {_OIL}, {_CAL},
+nat AS (SELECT date, bool_or(hol) AS nh, bool_or(ev) AS ev FROM cal WHERE {_NAT} GROUP BY date),
+st AS (SELECT date, locale_name, bool_or(hol) AS sh FROM cal WHERE {_STATE} GROUP BY ALL),
+ct AS (SELECT date, locale_name, bool_or(hol) AS ch FROM cal WHERE {_CITY} GROUP BY ALL)
+SELECT {_FACT_COLS}, coalesce(nat.nh, false) AS national_holiday, coalesce(nat.ev, false) AS events,
+  coalesce(st.sh, false) AS state_holiday, coalesce(ct.ch, false) AS city_holiday
+{_SIDE_JOINS}
+  LEFT JOIN nat ON nat.date = f.date
+  LEFT JOIN st ON st.date = f.date AND st.locale_name = s.state
+  LEFT JOIN ct ON ct.date = f.date AND ct.locale_name = s.city
+"""
+
+MERGE_SOURCES_FANOUT_SQL = f"""
+WITH {_FACTS}, {_OIL}, {_CAL}
+SELECT {_FACT_COLS}, coalesce(nat.hol, false) AS national_holiday, coalesce(nat.ev, false) AS events,
+  coalesce(st.hol, false) AS state_holiday, coalesce(ct.hol, false) AS city_holiday
+{_SIDE_JOINS}
+  LEFT JOIN (SELECT * FROM cal WHERE {_NAT}) nat ON nat.date = f.date
+  LEFT JOIN (SELECT * FROM cal WHERE {_STATE}) st ON st.date = f.date AND st.locale_name = s.state
+  LEFT JOIN (SELECT * FROM cal WHERE {_CITY}) ct ON ct.date = f.date AND ct.locale_name = s.city
+"""
+
+CLEAN_AND_SPLIT_SQL = f"""
+WITH m AS ({MERGE_SOURCES_SQL}),
+b AS (SELECT id, date, store_nbr, replace(lower(family), ' ', '_') AS products, sales, onpromotion AS promo,
+             replace(lower(city), ' ', '_') AS city, oil_price, national_holiday AS holiday, events FROM m),
+od AS (SELECT date, max(oil_price) AS p FROM b GROUP BY date),
+ow AS (SELECT date, p,
+    last_value(CASE WHEN p IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS t0,
+    last_value(p IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v0,
+    first_value(CASE WHEN p IS NOT NULL THEN date END IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS t1,
+    first_value(p IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS v1
+  FROM od),
+oi AS (SELECT date, CASE WHEN p IS NOT NULL THEN p WHEN t0 IS NULL THEN NULL WHEN t1 IS NULL THEN v0
+                         ELSE v0 + (v1 - v0) * (date - t0) / (t1 - t0) END AS price FROM ow),
+span AS (SELECT min(date) AS lo, max(date) AS hi FROM b
+         WHERE date BETWEEN DATE '2016-04-01' AND DATE '2016-05-31' AND sales > 20000),
+capped AS (SELECT b.* REPLACE (CASE WHEN b.date BETWEEN span.lo AND span.hi AND b.sales > 17500 THEN 17500.0
+                                    ELSE b.sales END AS sales) FROM b CROSS JOIN span),
+med AS (SELECT store_nbr, products, median(sales) AS med FROM capped
+        WHERE date BETWEEN DATE '2016-10-01' AND DATE '2016-10-30' AND sales IS NOT NULL GROUP BY ALL),
+rep AS (SELECT c.* REPLACE (CASE WHEN c.date = DATE '2016-10-07' AND c.sales > 20000 THEN med.med
+                                 ELSE c.sales END AS sales)
+        FROM capped c LEFT JOIN med ON med.store_nbr = c.store_nbr AND med.products = c.products)
+SELECT rep.id, rep.date, rep.store_nbr, rep.products, rep.sales, rep.promo, rep.city, oi.price AS oil_price,
+       rep.holiday, rep.events, CAST(year(rep.date) AS INTEGER) AS year, CAST(month(rep.date) AS INTEGER) AS month,
+       CAST(day(rep.date) AS INTEGER) AS day, CAST(isodow(rep.date) - 1 AS INTEGER) AS weekday,
+       CASE WHEN rep.date < DATE '2017-08-16' THEN 'train' ELSE 'horizon' END AS split
+FROM rep LEFT JOIN oi ON oi.date = rep.date
+"""
+RESUMABLE_PREPARATION_SQL = CLEAN_AND_SPLIT_SQL

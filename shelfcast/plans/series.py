@@ -188,3 +188,40 @@ SELECT {_PEARSON} FROM (
   JOIN (SELECT price, row_number() OVER (ORDER BY date) AS k FROM ({OIL_INTERPOLATE_SQL})) o USING (k)
   WHERE o.price IS NOT NULL)
 """
+
+from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL, MERGE_SOURCES_SQL
+
+WEEKEND_NULL_COUNT_SQL = f"""
+SELECT count(*) AS rows, count(*) FILTER (WHERE oil_price IS NULL) AS nulls,
+       count(*) FILTER (WHERE oil_price IS NULL AND isodow(date) >= 6) AS weekend_nulls
+FROM ({MERGE_SOURCES_SQL})
+"""
+HOLIDAY_CORRELATION_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{f}' AS feature, count(*) AS n,
+  CASE WHEN count(*) >= 2 AND stddev_pop(x) > 0 AND stddev_pop(y) > 0
+       THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS r
+FROM (SELECT CAST({f} AS DOUBLE) AS x, sales AS y FROM ({MERGE_SOURCES_SQL}) WHERE sales IS NOT NULL AND {f} IS NOT NULL)"""
+    for f in ["national_holiday", "state_holiday", "city_holiday", "onpromotion"])
+SPLIT_BOUNDS_SQL = f"""
+SELECT split, min(date) AS first_date, max(date) AS last_date, count(*) AS rows FROM ({CLEAN_AND_SPLIT_SQL}) GROUP BY split
+"""
+SPLIT_ORDERED_SQL = f"""
+WITH t AS (SELECT id, date, row_number() OVER (ORDER BY date, id) - 1 AS pos, count(*) OVER () AS n
+           FROM ({CLEAN_AND_SPLIT_SQL}) WHERE split = 'train'),
+s AS (SELECT *, ceil(n * 0.4::DOUBLE) AS rest FROM t)
+SELECT id, date, CASE WHEN pos < n - rest THEN 'train' WHEN pos < n - rest + (rest - ceil(rest / 2.0)) THEN 'validation'
+                      ELSE 'test' END AS part FROM s
+"""
+SPLIT_HOLDOUT_SQL = f"""
+SELECT id, store_nbr, products, date,
+  CASE WHEN row_number() OVER (PARTITION BY store_nbr, products ORDER BY date, id)
+            <= floor(count(*) OVER (PARTITION BY store_nbr, products) * 0.7::DOUBLE) THEN 'train' ELSE 'test' END AS part
+FROM ({CLEAN_AND_SPLIT_SQL}) WHERE split = 'train'
+"""
+ROLLING_MEAN_ROWS_SQL = f"""
+SELECT id, date,
+  CASE WHEN count(sales) OVER w = 365 THEN avg(sales) OVER w END AS ma_sales,
+  CASE WHEN count(promo) OVER w = 365 THEN avg(promo) OVER w END AS ma_promo
+FROM ({CLEAN_AND_SPLIT_SQL})
+WINDOW w AS (ORDER BY date, id ROWS BETWEEN 364 PRECEDING AND CURRENT ROW)
+"""
