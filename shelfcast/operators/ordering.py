@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.session import shared_dir
+
 
 def _order_cols(order_by) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -22,17 +24,24 @@ def row_index(df: DataFrame, order_by: list, name: str = "position",
 
     The ordering must be total (ties broken by a unique column) for the
     positions to be reproducible.  The partition count is fixed explicitly so
-    that adaptive execution does not coalesce the range partitions between the
-    count and the numbering.
+    that adaptive execution does not coalesce the range partitions.
+
+    Range bounds come from a sample whose outcome depends on the columns the
+    scan reads, so the counting and the numbering must not each re-run the
+    exchange: each row's partition and local number are written once to the
+    session's checkpoint folder (a reliable checkpoint, which also cuts the
+    lineage) and both steps read that copy.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_cols(order_by)
     tagged = (df.repartitionByRange(n, *cols)
               .sortWithinPartitions(*cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+                          - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+              .checkpoint(eager=True))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
