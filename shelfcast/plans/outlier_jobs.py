@@ -194,3 +194,21 @@ from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL
 REMAINING_SPIKES_SQL = f"""
 SELECT id, store_nbr, products, sales FROM ({CLEAN_AND_SPLIT_SQL}) WHERE date = DATE '2016-10-07' AND sales > 20000
 """
+SALES_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT 'raw' AS scale, sales AS x FROM {_H} WHERE sales IS NOT NULL
+           UNION ALL SELECT 'log1p', ln(1 + sales) FROM {_H} WHERE sales > -1),
+b AS (SELECT scale, min(x) AS m, (max(x) - min(x)) / 50 AS w FROM v GROUP BY scale),
+c AS (SELECT v.scale, CASE WHEN w = 0 THEN 1 ELSE least(greatest(floor((x - m) / w) + 1, 1), 50) END AS bin,
+             count(*) AS n
+      FROM v JOIN b USING (scale) GROUP BY ALL)
+SELECT b.scale, i::INT AS bin, m + (i - 1) * w AS lo, m + i * w AS hi, coalesce(c.n, 0)::BIGINT AS "count"
+FROM b CROSS JOIN range(1, 51) t(i) LEFT JOIN c ON c.scale = b.scale AND c.bin = i
+"""
+KERNEL_DENSITY_SQL = f"""
+WITH x AS (SELECT ln(1 + sales) AS x FROM {_H} WHERE sales > -1),
+s AS (SELECT count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS lo, max(x) AS hi FROM x),
+g AS (SELECT i AS point, lo - 3 * h + i * ((hi + 3 * h) - (lo - 3 * h)) / 199 AS gx, n, h
+      FROM s CROSS JOIN range(0, 200) t(i) WHERE h > 0)
+SELECT point::INT AS point, gx AS x, sum(exp(-0.5 * pow((gx - x) / h, 2))) / (n * h * sqrt(2 * pi())) AS density
+FROM g CROSS JOIN x GROUP BY point, gx, n, h
+"""

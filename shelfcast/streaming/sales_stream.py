@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.enrich import MERGED_COLUMNS, join_holidays, join_oil, join_stores, join_transactions
+from shelfcast.plans.preparation import MERGE_SOURCES_SQL
 from shelfcast.plans.stages import code_version, run_key, source_fingerprint
 from shelfcast.session import output_path
 from shelfcast.sources.tables import SCHEMAS, load_sources
@@ -103,3 +104,13 @@ def streaming_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
     query = merge_stream(spark, data_dir, data_dir, out_dir, "sales_history.parquet")
     query.awaitTermination()
     return spark.read.parquet(f"{out_dir}/rows").select(*MERGED_COLUMNS)
+
+
+# Reference SQL (DuckDB): the same results computed over the whole table at once.
+STREAMING_STORE_DAY_TOTALS_SQL = """
+SELECT date, store_nbr, sum(sales) AS total, count(*) AS "rows"
+FROM (SELECT DISTINCT id, date, store_nbr, sales FROM sales_history) GROUP BY date, store_nbr
+"""
+STREAMING_MERGE_SQL = f"""
+SELECT m.* FROM ({MERGE_SOURCES_SQL}) m WHERE m.id IN (SELECT id FROM sales_history)
+"""
