@@ -64,14 +64,17 @@ def tail_rows(df: DataFrame, order_by: list, n: int = 10, rank: str = "rank") ->
 
 
 def blocked_trailing_mean(df: DataFrame, position: str, cols: dict[str, str], size: int,
-                          block: int = 250_000) -> DataFrame:
+                          block: int = 65_536) -> DataFrame:
     """Trailing mean over ``size`` rows of one global sequence, computed in blocks.
 
     Rows are cut into blocks of ``block`` positions; the last ``size - 1`` rows
     of each block are copied into the next one so that every frame is whole,
-    the window runs per block, and the copies are dropped.  A mean is null
-    when fewer than ``size`` rows precede it or when its frame holds a null.
-    ``cols`` maps output names to input columns.
+    and the copies are dropped at the end.  Inside a block the frame sum is the
+    difference of two running sums (``lag`` by ``size``), so each row costs
+    O(1) rather than a pass over its whole frame, and sums stay bounded by
+    the block, not by the table.  A mean is null when fewer than ``size`` rows
+    precede it or when its frame holds a null.  ``cols`` maps output names to
+    input columns.
     """
     if block < size:
         raise ValueError("block must hold at least one frame")
@@ -80,10 +83,17 @@ def blocked_trailing_mean(df: DataFrame, position: str, cols: dict[str, str], si
     main = df.withColumn("_blk", blk).withColumn("_copy", F.lit(False))
     halo = (df.filter(pos % F.lit(block) >= F.lit(block - (size - 1)))
             .withColumn("_blk", blk + 1).withColumn("_copy", F.lit(True)))
-    both = main.unionByName(halo)
-    w = Window.partitionBy("_blk").orderBy(position).rowsBetween(1 - size, 0)
-    out = both
+    out = main.unionByName(halo)
+    ordered = Window.partitionBy("_blk").orderBy(position)
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    temps = []
     for name, src in cols.items():
-        out = out.withColumn(name, F.when(F.count(F.col(src)).over(w) == size,
-                                          F.avg(F.col(src).cast("double")).over(w)))
-    return out.filter(~F.col("_copy")).drop("_blk", "_copy")
+        v = F.col(src).cast("double")
+        total, known = f"_sum_{name}", f"_known_{name}"
+        temps += [total, known]
+        out = (out.withColumn(total, F.sum(F.coalesce(v, F.lit(0.0))).over(running))
+                  .withColumn(known, F.count(v).over(running)))
+        in_frame = F.col(known) - F.lag(known, size, 0).over(ordered)
+        frame_sum = F.col(total) - F.lag(total, size, 0.0).over(ordered)
+        out = out.withColumn(name, F.when(in_frame == size, frame_sum / F.lit(float(size))))
+    return out.filter(~F.col("_copy")).drop("_blk", "_copy", *temps)

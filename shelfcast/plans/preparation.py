@@ -32,11 +32,17 @@ def cleaned_table(spark: SparkSession, data_dir: str, config: CleanConfig = Clea
     Downstream jobs (features, windows, forecasts) start from this table, so
     their plans begin at a scan instead of repeating the merge and clean
     lineage; a rerun with unchanged inputs reads the committed table.
+
+    The merged rows are committed first.  Cleaning reads them several times
+    (the per-date oil table, the spike span, the spiked series' medians and
+    the rows themselves), and each of those reads is then a pruned Parquet
+    scan instead of a rerun of the merge joins.
     """
     paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in SCHEMAS]
     key = run_key(source_fingerprint(spark, paths), repr(config), code_version())
     runner = StageRunner(spark, output_path(spark, "stages", key))
-    return runner.stage("cleaned", lambda: cleaned_rows(spark, data_dir, config)).select(*CLEAN_COLUMNS)
+    merged = runner.stage("merged", lambda: merged_rows(spark, data_dir))
+    return runner.stage("cleaned", lambda: clean_sales(merged, config)).select(*CLEAN_COLUMNS)
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +70,11 @@ def clean_and_split(spark: SparkSession, data_dir: str, out: str | None = None,
 
     One write produces the cleaned table partitioned by ``split``; its
     ``split=train`` and ``split=horizon`` folders are the train and horizon
-    tables, so the data is written once rather than three times.
+    tables, so the data is written once rather than three times.  It copies
+    the committed cleaned stage that downstream jobs share.
     """
     path = out or output_path(spark, "tables", "cleaned")
-    write_table(cleaned_rows(spark, data_dir, config), path, partition_by=["split"])
+    write_table(cleaned_table(spark, data_dir, config), path, partition_by=["split"])
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
 
