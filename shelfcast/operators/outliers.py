@@ -1,8 +1,11 @@
 """Tukey fences, spike spans and the two spike repairs.
 
-Quartiles are exact, by linear interpolation between order statistics
-(``F.percentile``), which is what the fences are defined on; the approximate
-form lives in :mod:`shelfcast.operators.profile` for very large inputs.
+Quartiles are exact, by linear interpolation between order statistics,
+which is what the fences are defined on.  Over fact rows they come from
+:func:`shelfcast.operators.quantiles.exact_quantiles`, which never gathers a
+group into one task; over small tables of group totals ``F.percentile`` is
+used directly.  The approximate form lives in
+:mod:`shelfcast.operators.profile`.
 Scalars such as a span's first and last date enter the plan as scalar
 subqueries, which Catalyst evaluates once and merges into a single aggregate.
 """
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.common import sized_broadcast
+from shelfcast.operators.quantiles import exact_quantiles
 
 
 def quartile_columns(value: Column, k: float = 1.5) -> dict[str, Column]:
@@ -25,9 +29,7 @@ def quartile_columns(value: Column, k: float = 1.5) -> dict[str, Column]:
 
 def iqr_fences(df: DataFrame, col: str, by: list[str] | None = None, k: float = 1.5) -> DataFrame:
     """Quartiles and fences ``q1 - k*iqr`` and ``q3 + k*iqr`` of ``col``, overall or per group."""
-    v = F.col(col).cast("double")
-    agg = [F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"), F.count(v).alias("n")]
-    base = df.groupBy(*by).agg(*agg) if by else df.agg(*agg)
+    base = exact_quantiles(df, col, [0.25, 0.75], by=by, out="_q")
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     return (base.withColumn("q1", q1).withColumn("q3", q3).withColumn("iqr", q3 - q1)
                 .withColumn("lower", q1 - F.lit(k) * (q3 - q1))
@@ -48,7 +50,7 @@ def outlier_groups(totals: DataFrame, key: str, value: str = "total", k: float =
 def outlier_report(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Fences, rows above the upper one, the highest value not above it, and their share of all rows."""
     v = F.col(col)
-    q = df.agg(F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("q")).select("q").scalar()
+    q = exact_quantiles(df, col, [0.25, 0.75], out="q").select("q").scalar()
     lower = q[0] - F.lit(k) * (q[1] - q[0])
     upper = q[1] + F.lit(k) * (q[1] - q[0])
     return df.agg(
@@ -66,8 +68,7 @@ def box_stats(df: DataFrame, col: str, by: list[str], k: float = 1.5) -> DataFra
     behind a size check; the whiskers then come from one more aggregate.
     """
     v = F.col(col).cast("double")
-    stats = df.groupBy(*by).agg(
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+    stats = exact_quantiles(df, col, [0.25, 0.5, 0.75], by=by, out="_q")
     stats = stats.select(*by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                          F.col("_q")[2].alias("q3"))
     stats = (stats.withColumn("_lo", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1")))

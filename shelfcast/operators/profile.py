@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.operators.quantiles import exact_quantiles
+
 
 def _lit(s: str) -> Column:
     return F.lit(s)
@@ -97,18 +99,22 @@ def distinct_profile(df: DataFrame, order_by: list[str], n: int = 5) -> DataFram
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max of each numeric column."""
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_mean{i}"), F.stddev_samp(v).alias(f"_sd{i}"),
-                 F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}")]
-    wide = df.agg(*aggs)
-    rows = [[_lit(c), F.col(f"_n{i}"), F.col(f"_mean{i}"), F.col(f"_sd{i}"), F.col(f"_min{i}"),
-             F.col(f"_q{i}")[0], F.col(f"_q{i}")[1], F.col(f"_q{i}")[2], F.col(f"_max{i}")]
-            for i, c in enumerate(cols)]
-    return _stack(wide, rows, ["column", "count", "mean", "std", "min", "q25", "q50", "q75", "max"])
+    """Count, mean, sample deviation, min, exact quartiles and max of each numeric column.
+
+    The columns are unpivoted into one long (column, value) table, so the
+    moments are one grouped aggregate and the quartiles one distributed exact
+    quantile job, with no per-column pass and no column gathered in one task.
+    """
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
+        [], cols, "column", "value")
+    v = F.col("value")
+    moments = long.groupBy("column").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    quartiles = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column"], out="_q")
+    joined = moments.join(quartiles.select("column", "_q"), "column", "left")
+    return joined.select("column", "count", "mean", "std", "min", F.col("_q")[0].alias("q25"),
+                         F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
 
 
 def date_bounds(tables: dict[str, DataFrame], date: str = "date") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import log1p_defined
 from shelfcast.operators import features as FE
 from shelfcast.operators import windows as WI
-from shelfcast.plans.preparation import cleaned_table, train_rows
+from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL, cleaned_table, train_rows
 
 SERIES = ["store_nbr", "products"]
 ONE_HOT_COLUMNS = ["products", "city"]
@@ -102,10 +102,6 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return WI.batch_profile(wins, ["store_nbr", "products", "date"]).select("batch", "samples", "steps", "features")
 
 
-
-
-from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL
-
 ONE_HOT_VOCABULARY_SQL = f"""
 WITH c AS ({CLEAN_AND_SPLIT_SQL}),
 v AS (SELECT DISTINCT 'products' AS "column", products AS value FROM c WHERE split = 'train' AND products IS NOT NULL

@@ -9,7 +9,7 @@ from shelfcast.functions.columns import log1p_defined, normalize_label
 from shelfcast.operators import outliers as O
 from shelfcast.operators.common import sized_broadcast
 from shelfcast.operators.stats import histogram, kernel_density as kde_op
-from shelfcast.plans.preparation import cleaned_table
+from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL, cleaned_table
 from shelfcast.plans.totals import SPRING_2016, _period, history, totals_by_cluster, totals_by_store
 
 # Thresholds of the two repairs: the span trigger and cap, and the October spike.
@@ -189,7 +189,6 @@ c AS (SELECT h.id, h.store_nbr, h.family, h.sales AS old_sales, m.med AS new_sal
 SELECT *, (SELECT count(*) FROM c WHERE new_sales > 20000) AS remaining FROM c
 """
 
-from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL
 
 REMAINING_SPIKES_SQL = f"""
 SELECT id, store_nbr, products, sales FROM ({CLEAN_AND_SPLIT_SQL}) WHERE date = DATE '2016-10-07' AND sales > 20000

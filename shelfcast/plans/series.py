@@ -17,7 +17,7 @@ from shelfcast.operators.splits import split_holdout as holdout_op
 from shelfcast.operators.splits import split_ordered as ordered_op
 from shelfcast.operators.stats import pearson
 from shelfcast.operators.timeseries import trailing_means
-from shelfcast.plans.preparation import cleaned_table, merged_rows, train_rows
+from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL, MERGE_SOURCES_SQL, cleaned_table, merged_rows, train_rows
 from shelfcast.sources.tables import load_sources
 
 DAILY_WINDOWS = [7, 30, 50, 100, 365]
@@ -189,7 +189,6 @@ SELECT {_PEARSON} FROM (
   WHERE o.price IS NOT NULL)
 """
 
-from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL, MERGE_SOURCES_SQL
 
 WEEKEND_NULL_COUNT_SQL = f"""
 SELECT count(*) AS rows, count(*) FILTER (WHERE oil_price IS NULL) AS nulls,

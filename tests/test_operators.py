@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.fill import backfill, forward_fill, interpolate_time
 from shelfcast.operators.ordering import blocked_trailing_mean, head_rows, row_index, tail_rows
+from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.operators.splits import split_holdout, split_ordered
 from shelfcast.operators.timeseries import missing_days
 from shelfcast.operators.windows import scoring_windows, sequence_windows
@@ -164,3 +165,29 @@ def test_rolling_means_agree_with_pandas_on_random_series(spark):
     expected = pd.Series(values).rolling(7, min_periods=7).apply(
         lambda w: np.nan if np.isnan(w).any() else w.mean(), raw=True)
     np.testing.assert_allclose(got["ma"].astype(float).to_numpy(), expected.to_numpy(), equal_nan=True)
+
+
+def test_exact_quantiles_match_percentile_across_partitions(spark):
+    rng = random.Random(13)
+    rows = [("hot" if rng.random() < 0.5 else rng.choice(["a", "b", None]), float(rng.randint(0, 30)))
+            for _ in range(3000)]
+    rows += [("a", None), ("solo", 4.5)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    qs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        got = {r["g"]: (r["n"], r["quantiles"]) for r in exact_quantiles(df, "v", qs, by=["g"]).collect()}
+        overall = exact_quantiles(df, "v", qs).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = {r["g"]: (r["n"], r["q"]) for r in df.groupBy("g").agg(
+        F.count("v").alias("n"), F.percentile("v", F.array(*[F.lit(q) for q in qs])).alias("q")).collect()}
+    assert set(got) == set(expected)
+    for g, (n, q) in expected.items():
+        assert got[g][0] == n
+        np.testing.assert_allclose(got[g][1], q)
+    everything = df.agg(F.percentile("v", F.array(*[F.lit(q) for q in qs]))).first()[0]
+    assert len(overall) == 1 and overall[0]["n"] == 3001
+    np.testing.assert_allclose(overall[0]["quantiles"], everything)
+    empty = exact_quantiles(df.filter("v > 1000"), "v", [0.5]).collect()
+    assert empty[0]["n"] == 0 and empty[0]["quantiles"] == [None]
