@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import log1p_defined
 from shelfcast.operators import features as FE
 from shelfcast.operators import windows as WI
-from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL, cleaned_table, train_rows
+from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL, cleaned_table, prepared_stages, train_rows
 
 SERIES = ["store_nbr", "products"]
 ONE_HOT_COLUMNS = ["products", "city"]
 
 
 def parted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows with their candidate features, label and 60/20/20 (or horizon) part."""
-    return FE.candidate_columns(FE.assign_parts(cleaned_table(spark, data_dir)))
+    """Cleaned rows with their candidate features, label and 60/20/20 (or horizon) part.
+
+    The parts come from a global row order, so the table is committed as a
+    stage beside the cleaned table; the F-test, the scaler fit and the
+    feature jobs all read it instead of numbering the rows again.
+    """
+    runner = prepared_stages(spark, data_dir)
+    return runner.stage("parted", lambda: FE.candidate_columns(FE.assign_parts(cleaned_table(spark, data_dir))))
 
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

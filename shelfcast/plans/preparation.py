@@ -26,6 +26,13 @@ def cleaned_rows(spark: SparkSession, data_dir: str, config: CleanConfig = Clean
     return clean_sales(merged_rows(spark, data_dir), config)
 
 
+def prepared_stages(spark: SparkSession, data_dir: str, config: CleanConfig = CleanConfig()) -> StageRunner:
+    """The stage folder shared by every job on one set of inputs, cleaning settings and code version."""
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in SCHEMAS]
+    key = run_key(source_fingerprint(spark, paths), repr(config), code_version())
+    return StageRunner(spark, output_path(spark, "stages", key))
+
+
 def cleaned_table(spark: SparkSession, data_dir: str, config: CleanConfig = CleanConfig()) -> DataFrame:
     """The cleaned rows as a committed table in the shared folder, written once per set of inputs.
 
@@ -38,9 +45,7 @@ def cleaned_table(spark: SparkSession, data_dir: str, config: CleanConfig = Clea
     the rows themselves), and each of those reads is then a pruned Parquet
     scan instead of a rerun of the merge joins.
     """
-    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in SCHEMAS]
-    key = run_key(source_fingerprint(spark, paths), repr(config), code_version())
-    runner = StageRunner(spark, output_path(spark, "stages", key))
+    runner = prepared_stages(spark, data_dir, config)
     merged = runner.stage("merged", lambda: merged_rows(spark, data_dir))
     return runner.stage("cleaned", lambda: clean_sales(merged, config)).select(*CLEAN_COLUMNS)
 
