@@ -11,18 +11,24 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def dedupe_ids(df: DataFrame, key: str | list[str] = "id") -> DataFrame:
-    """Keep one row per ``key``, where rows sharing a key are exact copies.
+    """Keep one row per ``key``; rows sharing a key are exact copies.
 
-    Because copies are whole-row equal, a whole-row ``distinct`` keeps exactly
-    one row per key.  It plans as a hash aggregate whose keys are the columns
-    themselves, with a map-side partial step, so even a key copied across a
-    large share of the rows collapses before the shuffle; ``dropDuplicates``
-    on the key alone would need ``first`` buffers and a sort-based aggregate.
+    ``dropDuplicates`` becomes an aggregate with a map-side partial step, so
+    even a key repeated across a large share of rows collapses before the
+    shuffle, and Catalyst drops the columns a later step does not read.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.dropDuplicates(keys)
+
+
+def distinct_copies(df: DataFrame) -> DataFrame:
+    """Keep one of each set of whole-row copies, for tables whose every column is used.
+
+    A whole-row ``distinct`` plans as a hash aggregate keyed on the columns
+    themselves, with a map-side partial step; it suits a table of exact
+    copies whose columns all go on, where ``dropDuplicates`` on a key would
+    need ``first`` buffers and a sort-based aggregate.
     """
-    missing = {key} if isinstance(key, str) else set(key)
-    missing -= set(df.columns)
-    if missing:
-        raise ValueError(f"key columns not in the table: {sorted(missing)}")
     return df.distinct()
 
 

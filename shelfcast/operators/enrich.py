@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.common import dedupe_ids, sized_broadcast
+from shelfcast.operators.common import distinct_copies, sized_broadcast
 from shelfcast.operators.fill import backfill
 from shelfcast.sources.tables import Sources
 
@@ -30,7 +30,7 @@ LOCAL, REGIONAL, NATIONAL = "Local", "Regional", "National"
 def union_facts(history: DataFrame, horizon: DataFrame) -> DataFrame:
     """History rows then horizon rows by column name, horizon sales null, each id once."""
     facts = history.unionByName(horizon, allowMissingColumns=True)
-    return dedupe_ids(facts.select("id", "date", "store_nbr", "family", "sales", "onpromotion"))
+    return distinct_copies(facts.select("id", "date", "store_nbr", "family", "sales", "onpromotion"))
 
 
 def oil_backfill(oil: DataFrame, price: str = "dcoilwtico", out: str = "price") -> DataFrame:
@@ -123,7 +123,7 @@ def join_oil(df: DataFrame, oil: DataFrame) -> DataFrame:
 
 def join_transactions(df: DataFrame, tx: DataFrame) -> DataFrame:
     """Add the ticket count by (date, store_nbr); repeated rows count once."""
-    counts = dedupe_ids(tx.select("date", "store_nbr", "transactions"), ["date", "store_nbr"])
+    counts = distinct_copies(tx.select("date", "store_nbr", "transactions"))
     return df.join(sized_broadcast(counts), ["date", "store_nbr"], "left")
 
 
