@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import packing, quality_rules, token_planes
+from shelfcast.llm import (embedding_dedup, jaccard_join, line_dedup, packing, quality_rules, substring_dedup,
+                           token_planes, warc_bundles)
 from shelfcast.llm.tokens import vocabulary_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -34,3 +35,31 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of all documents written as byte planes in order of id, and read back from the files."""
     files = token_planes.write(_documents(spark, sf_dir), vocabulary_path(VOCABULARY), END_ID)
     return token_planes.read(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of near-duplicates and the group of every vector, and the one vector kept of each group."""
+    return embedding_dedup.link_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def unrepeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold."""
+    cut = substring_dedup.remove_repeats(_documents(spark, sf_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class, number of links and group of every document by similarity of its five-word n-grams."""
+    return jaccard_join.join_similar(_documents(spark, sf_dir)).drop("class")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All pages written as WARC records to seekable bundles, and read back from them."""
+    index = warc_bundles.write(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+    return warc_bundles.read(index).drop("payload")
+
+
+def unrepeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the runs of lines that stand earlier in the corpus."""
+    cut = line_dedup.cut_repeats(_documents(spark, sf_dir).select("doc_id", "text"))
+    return cut.select("row.doc_id", "n_lines", "n_removed", "kept_text")

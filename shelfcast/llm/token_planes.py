@@ -69,7 +69,7 @@ class PlaneFile:
 
     def __init__(self, path: str):
         store, name = file_system(path)
-        self.path, self._out = path, store.open_output_stream(name)
+        self.path, self._out = path, store.open_output_stream(name, compression=None)
         self._waiting: list[np.ndarray] = []
         self._blocks: list[tuple[int, ...]] = []
         self._docs: list[pa.Table] = []
