@@ -144,8 +144,8 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = NG
 
     ``class_id`` is the least id with the same n-gram set, ``n_links`` the number
     of other documents that are similar, copies included, and ``component_id``
-    the least id in reach over links.  ``class`` is the class's own key, null
-    for a text without words.
+    the least id in reach over links.  ``group`` is a key of the component, null
+    for a text without words, and ``text_key`` a hash of the text.
     """
     ship_package(docs.sparkSession)
     bands = bands_for(similarity)
@@ -158,11 +158,11 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = NG
             signatures = pa.FixedSizeListArray.from_arrays(
                 pa.array(band_keys(grams, some, bands).reshape(-1)), bands).cast(pa.list_(pa.int64()))
             at = pa.array(np.cumsum(full) - 1, mask=~full)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(keys, mask=~full), signatures.take(at)],
-                                             ["doc_id", "class", "bands"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(keys, mask=~full), signatures.take(at)],
+                                             ["doc_id", "text_key", "class", "bands"])
 
-    rows = written(docs.select("doc_id", "text").mapInArrow(signed, "doc_id long, class long, bands array<long>"),
-                   "signatures")
+    rows = written(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        signed, "doc_id long, text_key long, class long, bands array<long>"), "signatures")
     classes = written(rows.filter("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")), "classes")
     banded = classes.select("class", F.explode("bands").alias("band"))
@@ -198,8 +198,24 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = NG
               .withColumn("group", F.coalesce("group", "class")))
     least = linked.groupBy("group").agg(F.min("class_id").alias("component_id"))
     result = linked.join(least, "group").select(
-        "class", "class_id", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return rows.select("doc_id", "class").join(result, "class", "left").select(
+        "class", "class_id", "group", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return rows.select("doc_id", "text_key", "class").join(result, "class", "left").select(
         "doc_id", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "class")
+        F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "group", "text_key")
+
+
+def keep_one(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of similar texts: the one with the least id.
+
+    Rows without words all stay.  The columns are those of the input.
+    """
+    rows = join_similar(docs)
+    chosen = (rows.filter("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("chosen"))
+              .select("group", F.col("chosen.doc_id").alias("chosen_id"), F.col("chosen.text_key").alias("chosen_key")))
+    bare = rows.filter("group is null").select(F.lit(None).cast("long").alias("group"), F.col("doc_id").alias("chosen_id"),
+                                               F.col("text_key").alias("chosen_key")).distinct()
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    kept = keyed.join(chosen.union(bare), F.col("id").eqNullSafe(F.col("chosen_id")) & (F.col("key") == F.col("chosen_key")))
+    alone = kept.filter("group is null").select("row")
+    return kept.filter("group is not null").dropDuplicates(["group"]).select("row").union(alone).select("row.*")

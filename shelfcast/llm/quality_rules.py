@@ -58,20 +58,67 @@ def _per(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
 
 
-#: Ratios by name, from the counted columns.
-METRICS: Mapping[str, Callable[[], Column]] = {
-    "mean_word_chars": lambda: _per(F.col("word_chars"), F.col("n_words")),
-    "symbol_ratio": lambda: _per(F.col("n_symbols"), F.col("n_words")),
-    "stop_word_ratio": lambda: _per(F.col("n_stop_words"), F.col("n_words")),
-    "dup_line_ratio": lambda: _per(F.col("n_dup_lines"), F.col("n_lines")),
+#: Ratios by name, from a struct of counts.
+METRICS: Mapping[str, Callable[[Column], Column]] = {
+    "mean_word_chars": lambda n: _per(n["word_chars"], n["n_words"]),
+    "symbol_ratio": lambda n: _per(n["n_symbols"], n["n_words"]),
+    "stop_word_ratio": lambda n: _per(n["n_stop_words"], n["n_words"]),
+    "dup_line_ratio": lambda n: _per(n["n_dup_lines"], n["n_lines"]),
 }
 
 
-def compile_rules(rules: tuple[Rule, ...] = RULES) -> Column:
-    """One boolean expression that is true when every rule of the table holds."""
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, wherever the optimiser moves the expression."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _repeat_words(codes: Column) -> Column:
+    """Words, given by hash, inside any window that occurs at least twice.
+
+    The windows are sorted with their places, so the cost is n log n however
+    repetitive the text is.
+    """
+    windows = F.sort_array(F.transform(
+        F.slice(codes, 1, F.greatest(F.size(codes) - (WINDOW - 1), F.lit(0))),
+        lambda code, i: F.struct(
+            F.xxhash64(code, *[F.get(codes, i + step) for step in range(1, WINDOW)]).alias("code"), i.alias("at"))))
+    starts = lambda found: F.sort_array(F.transform(
+        F.filter(found, lambda w, i: F.get(found, i - 1)["code"].eqNullSafe(w["code"])
+                 | F.get(found, i + 1)["code"].eqNullSafe(w["code"])),
+        lambda w: w["at"]))
+    steps = lambda at: F.transform(at, lambda here, i: F.least(F.coalesce(F.get(at, i + 1) - here, F.lit(WINDOW)), F.lit(WINDOW)))
+    return _let(windows, lambda found: _let(starts(found), lambda at: F.aggregate(
+        steps(at), F.lit(0).cast("long"), lambda total, words: total + words)))
+
+
+def counts(text: Column) -> Column:
+    """A struct of the counts that the rules are stated in, all as long."""
+    body = F.coalesce(text, F.lit(""))
+    n_symbols = F.when(body.rlike(f"[{SYMBOLS}]"), F.length(F.regexp_replace(body, f"[^{SYMBOLS}]+", ""))).otherwise(0)
+    of_words = lambda words, lines: {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": n_symbols,
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))),
+        "n_repeat_words": _let(F.transform(words, lambda w: F.xxhash64(w)), _repeat_words),
+    }
+    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD))
+    return _let(F.array_remove(F.split(body, BLANKS), ""), lambda words: _let(lines, lambda kept: F.struct(
+        *[value.cast("long").alias(name) for name, value in of_words(words, kept).items()])))
+
+
+def base_failed(n: Column) -> Column:
+    """Whether a text with these counts is too short or repeats itself too much."""
+    return (n["n_words"] < MIN_WORDS) | (100 * n["n_repeat_words"] > MAX_REPEATED_PERCENT * n["n_words"])
+
+
+def compile_rules(n: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """One boolean expression over a struct of counts that is true when every rule of the table holds."""
     passed = F.lit(True)
     for rule in rules:
-        value = METRICS[rule.metric]()
+        value = METRICS[rule.metric](n)
         if rule.low is not None:
             passed = passed & (value >= F.lit(rule.low))
         if rule.high is not None:
@@ -79,57 +126,13 @@ def compile_rules(rules: tuple[Rule, ...] = RULES) -> Column:
     return passed
 
 
-def _size(array: Column) -> Column:
-    return F.size(array).cast("long")
-
-
-def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The input as struct ``row``, with the counts that the rules are stated in.
-
-    ``n_repeat_words`` counts the words inside any three-word window that the
-    text holds at least twice.  Windows are compared by hash: they are sorted
-    with their positions, so a text costs n log n however repetitive it is.
-    """
-    body = F.coalesce(F.col(f"row.`{text}`"), F.lit(""))
-    split = (docs.select(F.struct("*").alias("row"))
-             .withColumn("words", F.array_remove(F.split(body, BLANKS), ""))
-             .withColumn("lines", F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD))))
-    counted = split.select(
-        "row",
-        _size(F.col("words")).alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.when(body.rlike(f"[{SYMBOLS}]"), F.length(F.regexp_replace(body, f"[^{SYMBOLS}]+", "")))
-        .otherwise(0).cast("long").alias("n_symbols"),
-        _size(F.col("lines")).alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS))).alias("n_stop_words"),
-        F.transform("words", lambda w: F.xxhash64(w)).alias("codes"),
-    )
-    codes = F.col("codes")
-    placed = counted.withColumn("windows", F.sort_array(F.transform(
-        F.slice(codes, 1, F.greatest(F.size(codes) - (WINDOW - 1), F.lit(0))),
-        lambda code, i: F.struct(
-            F.xxhash64(code, *[F.get(codes, i + step) for step in range(1, WINDOW)]).alias("code"), i.alias("at")))))
-    windows = F.col("windows")
-    repeated = placed.withColumn("starts", F.sort_array(F.transform(
-        F.filter(windows, lambda w, i: F.coalesce(F.get(windows, i - 1)["code"] == w["code"], F.lit(False))
-                 | F.coalesce(F.get(windows, i + 1)["code"] == w["code"], F.lit(False))),
-        lambda w: w["at"])))
-    starts = F.col("starts")
-    covered = F.aggregate(
-        F.transform(starts, lambda at, i: F.least(F.coalesce(F.get(starts, i + 1) - at, F.lit(WINDOW)), F.lit(WINDOW))),
-        F.lit(0).cast("long"), lambda total, words: total + words)
-    return repeated.withColumn("n_repeat_words", covered).drop("codes", "windows", "starts")
-
-
 def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The input as struct ``row`` with its counts, ``base_failed`` and ``kept``."""
-    counts = text_counts(docs, text)
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    return counts.withColumn("base_failed", failed).withColumn("kept", ~failed & compile_rules(rules))
+    counted = docs.select(F.struct("*").alias("row"), counts(F.col(f"`{text}`")).alias("n"))
+    n = F.col("n")
+    return counted.select("row", "n.*", base_failed(n).alias("base_failed"), (~base_failed(n) & compile_rules(n, rules)).alias("kept"))
 
 
-def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows whose text passes, with the input's own columns."""
-    return judge(docs, text).filter("kept").select("row.*")
+    return docs.filter(_let(counts(F.col(f"`{text}`")), lambda n: ~base_failed(n) & compile_rules(n, rules)))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (embedding_dedup, jaccard_join, line_dedup, packing, quality_rules, substring_dedup,
-                           token_planes, warc_bundles)
+from shelfcast.llm import (embedding_dedup, jaccard_join, line_dedup, merge_dropout, packing, quality_rules,
+                           secret_scan, substring_dedup, token_planes, warc_bundles)
 from shelfcast.llm.tokens import vocabulary_path
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+PIECES = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def unrepeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class, number of links and group of every document by similarity of its five-word n-grams."""
-    return jaccard_join.join_similar(_documents(spark, sf_dir)).drop("class")
+    return jaccard_join.join_similar(_documents(spark, sf_dir)).drop("group", "text_key")
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,3 +64,22 @@ def unrepeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the runs of lines that stand earlier in the corpus."""
     cut = line_dedup.cut_repeats(_documents(spark, sf_dir).select("doc_id", "text"))
     return cut.select("row.doc_id", "n_lines", "n_removed", "kept_text")
+
+
+def found_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in every document: counts by pattern, and all spans with those that match a learned format."""
+    found = secret_scan.scan(_documents(spark, sf_dir).select("doc_id", "text"))
+    base = F.filter("spans", lambda span: span["kind"] != secret_scan.FORMAT)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(
+        ":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("row.doc_id", *map(count, secret_scan.PATTERNS), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), count(secret_scan.FORMAT))
+
+
+def varied_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document in SentencePiece pieces with merge-dropout, and a digest of what they decode to."""
+    coded = merge_dropout.encode_texts(_documents(spark, sf_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text")),
+                                       vocabulary_path(PIECES))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"), F.length("decoded").cast("long").alias("n_chars"))
