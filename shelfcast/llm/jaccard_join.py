@@ -166,8 +166,9 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = NG
     classes = written(rows.filter("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")), "classes")
     banded = classes.select("class", F.explode("bands").alias("band"))
-    meeting = (banded.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"))
-               .filter("least < most").select("band", "least"))
+    # Written tables on both sides of a join let Spark split the rows of a frequent band over tasks.
+    meeting = written(banded.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+                      .filter("least < most").select("band", "least"), "shared-bands")
     groups = components(banded.join(meeting, "band").select(F.col("class").alias("a"), F.col("least").alias("b")).distinct())
     groups = groups.select(F.col("id").alias("class"), F.col("component").alias("group"))
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -206,12 +207,13 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = NG
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of similar texts: the one with the least id.
+    """``docs`` with one row of each group of similar texts: the one with the least id, or without any.
 
     Rows without words all stay.  The columns are those of the input.
     """
     rows = join_similar(docs)
-    chosen = (rows.filter("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("chosen"))
+    chosen = (rows.filter("group is not null").groupBy("group").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")).alias("chosen"))
               .select("group", F.col("chosen.doc_id").alias("chosen_id"), F.col("chosen.text_key").alias("chosen_key")))
     bare = rows.filter("group is null").select(F.lit(None).cast("long").alias("group"), F.col("doc_id").alias("chosen_id"),
                                                F.col("text_key").alias("chosen_key")).distinct()

@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.staging import written
+
 MIN_LINES = 3
 WORD = r"[^\x20\x09-\x0D]"
 
@@ -60,8 +62,9 @@ def cut_repeats(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_
     runs = ranked.select("doc", "text_key", "places", F.posexplode_outer("ranks").alias("start", "rank")).select(
         "rank", F.struct("doc", "text_key", "start").alias("place"),
         F.slice("places", F.col("start") + 1, min_lines).alias("lines"))
-    intervals = (runs.filter("rank is not null").groupBy("rank").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-                 .filter("first < last").select("rank", "first"))
+    # Written tables on both sides of a join let Spark split the rows of a frequent run over tasks.
+    intervals = written(runs.filter("rank is not null").groupBy("rank").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last").select("rank", "first"), "intervals")
     place, first = F.col("place"), F.col("first")
     same = place["doc"].eqNullSafe(first["doc"]) & (place["text_key"] == first["text_key"])
     later = runs.join(intervals, "rank").filter(F.when(same, place["start"] >= first["start"] + min_lines).otherwise(True))

@@ -120,15 +120,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     known = docs.filter("doc_id is not null and text is not null")
     chosen = written(known.mapInArrow(_anchor_rows, "anchor long, doc_id long, text_key long"), "anchors")
-    shared = (chosen.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last").select("anchor"))
+    # Written tables on both sides of a join let Spark split the rows of a frequent key over tasks.
+    shared = written(chosen.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                     .filter("first < last").select("anchor"), "shared-anchors")
     to_parse = (chosen.join(shared, "anchor").groupBy("doc_id", "text_key")
                 .agg(F.collect_set("anchor").alias("anchors")))
     windows = written(known.join(to_parse, ["doc_id", "text_key"])
                       .select("doc_id", "text_key", "text", "anchors")
                       .mapInArrow(_window_rows, "window long, doc_id long, text_key long, start int"), "windows")
-    indexed = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-               .filter("first < last").select("window", "first"))
+    indexed = written(windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                      .filter("first < last").select("window", "first"), "shared-windows")
     found = (windows.join(indexed, "window").filter("first < doc_id")
              .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts")))
     return docs.join(written(found, "starts"), ["doc_id", "text_key"], "left").select("doc_id", "text", "starts").mapInArrow(
