@@ -80,11 +80,12 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, encoded, selected and standardised feature rows with log-sales labels."""
     names = selected_names(spark, data_dir)
-    rows = parted_rows(spark, data_dir)
+    # The store number is a feature too; the series keeps its own beside the scaled one.
+    rows = parted_rows(spark, data_dir).withColumn("store", F.col("store_nbr"))
     vocab = FE.one_hot_vocabulary(rows.filter("split = 'train'"), ONE_HOT_COLUMNS)
     scaled = FE.standard_scale(rows, fit_mask=F.col("part") == "train")
     encoded = FE.one_hot_encode(FE.feature_vectors(scaled, names), vocab, ONE_HOT_COLUMNS)
-    return encoded.select("id", "store_nbr", "products", "date", "part", "onehot", "features", "label")
+    return encoded.select("id", F.col("store").alias("store_nbr"), "products", "date", "part", "onehot", "features", "label")
 
 
 def sequence_windows(spark: SparkSession, data_dir: str, steps: int = 30) -> DataFrame:

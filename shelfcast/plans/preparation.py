@@ -59,7 +59,7 @@ def merge_sources(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
     Writes the merged table (replacing earlier output) and returns it.
     """
-    path = out or output_path(spark, "tables", "merged")
+    path = out or output_path(spark, "tables", run_key(data_dir), "merged")
     write_table(merged_rows(spark, data_dir), path)
     return spark.read.parquet(path).select(*MERGED_COLUMNS)
 
@@ -78,7 +78,7 @@ def clean_and_split(spark: SparkSession, data_dir: str, out: str | None = None,
     tables, so the data is written once rather than three times.  It copies
     the committed cleaned stage that downstream jobs share.
     """
-    path = out or output_path(spark, "tables", "cleaned")
+    path = out or output_path(spark, "tables", run_key(data_dir), "cleaned")
     write_table(cleaned_table(spark, data_dir, config), path, partition_by=["split"])
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 

@@ -134,8 +134,9 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_above(spark: SparkSession, data_dir: str, threshold: float = 400.0) -> DataFrame:
     """Sales rows at or below a threshold (400), as used to redraw the distribution without its tail."""
-    sales = dedupe_ids(load_sources(spark, data_dir).sales_history)
-    return sales.filter(F.col("sales") <= F.lit(threshold)).select("id", "date", "store_nbr", "family", "sales")
+    # Compared before NaN becomes null, so that the filter reaches the scan; NaN is above every threshold.
+    sales = load_sources(spark, data_dir, nan_as_null=False).sales_history.filter(F.col("sales") <= F.lit(threshold))
+    return sales.select("id", "date", "store_nbr", "family", "sales").distinct()
 
 
 def approx_family_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.common import join_lookup
+from shelfcast.plans.stages import run_key
 from shelfcast.session import output_path
 from shelfcast.sources.tables import load_sources, write_table
 
@@ -48,7 +49,7 @@ def quarantine_sales_rows(spark: SparkSession, data_dir: str, out: str | None =
     quarantined = flagged.select("id", F.explode("reasons").alias("reason"), "copies")
     accepted = flagged.filter(F.forall("reasons", lambda r: r == "repeated")).select(
         "id", "date", "store_nbr", "family", "sales", "onpromotion")
-    root = out or output_path(spark, "tables", "quarantine")
+    root = out or output_path(spark, "tables", run_key(data_dir), "quarantine")
     write_table(quarantined, f"{root}/quarantined")
     write_table(accepted, f"{root}/accepted")
     return spark.read.parquet(f"{root}/quarantined")

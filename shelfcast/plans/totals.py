@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import normalize_label
 from shelfcast.operators import aggregates as A
-from shelfcast.operators.common import dedupe_ids, join_lookup
+from shelfcast.operators.common import distinct_copies, join_lookup
 from shelfcast.operators.enrich import union_facts
 from shelfcast.sources.tables import load_sources
 
@@ -22,15 +22,20 @@ SPRING_2016 = ("2016-04-01", "2016-05-31")
 SPRING_2015 = ("2015-04-01", "2015-05-31")
 
 
+#: What the jobs read of the history.  Repeated ids are exact copies, so they
+#: are dropped over these columns, and filters on them still reach the scan.
+HISTORY_COLUMNS = ("id", "date", "store_nbr", "family", "sales")
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales history with each repeated id once."""
-    return dedupe_ids(load_sources(spark, data_dir).sales_history)
+    return distinct_copies(load_sources(spark, data_dir).sales_history.select(*HISTORY_COLUMNS))
 
 
 def history_with_stores(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
     src = load_sources(spark, data_dir)
     stores = src.store_info.select("store_nbr", "city", "type", "cluster")
-    return join_lookup(dedupe_ids(src.sales_history), stores, "store_nbr", how)
+    return join_lookup(distinct_copies(src.sales_history.select(*HISTORY_COLUMNS)), stores, "store_nbr", how)
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +86,25 @@ def city_family_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.share_of(rows, ["city", "family"], rows)
 
 
+def totals_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales by store, city, family, store type and cluster, one row per dimension and key.
+
+    The history is summed by store and family once; grouping sets over those
+    few rows give all five dimensions.
+    """
+    src = load_sources(spark, data_dir)
+    sums = A.totals_by(history(spark, data_dir), ["store_nbr", "family"], drop_null_keys=False)
+    rows = sums.join(src.store_info.distinct(), "store_nbr", "left").select(
+        "total", F.col("store_nbr").cast("string").alias("store"), normalize_label("city").alias("city"),
+        normalize_label("family").alias("family"), F.col("type").alias("store_type"), F.col("cluster").cast("string").alias("cluster"))
+    names = ["store", "city", "family", "store_type", "cluster"]
+    sets = rows.groupingSets([[F.col(name)] for name in names], *names).agg(
+        F.sum("total").alias("total"), *[F.grouping(name).alias(f"without_{name}") for name in names])
+    dimension = F.coalesce(*[F.when(F.col(f"without_{name}") == 0, F.lit(name)) for name in names])
+    return (sets.select(dimension.alias("dimension"), F.coalesce(*names).alias("key"), "total")
+            .filter(F.col("key").isNotNull()))
+
+
 def _period(df: DataFrame, period: tuple[str, str]) -> DataFrame:
     return df.filter(F.col("date").between(F.lit(period[0]).cast("date"), F.lit(period[1]).cast("date")))
 
@@ -169,3 +193,11 @@ YEAR_DAILY_TOTALS_SQL = f"""
 WITH {_HIST} SELECT date, CAST(dayofyear(date) AS INTEGER) AS day_of_year, coalesce(sum(sales), 0.0) AS total
 FROM h WHERE year(date) = 2016 GROUP BY date
 """
+
+TOTALS_ALL_DIMENSIONS_SQL = f"""
+SELECT 'store' AS dimension, CAST(store_nbr AS VARCHAR) AS key, total FROM ({TOTALS_BY_STORE_SQL})
+UNION ALL SELECT 'city', city, total FROM ({TOTALS_BY_CITY_SQL})
+UNION ALL SELECT 'family', family, total FROM ({TOTALS_BY_FAMILY_SQL})
+UNION ALL SELECT 'store_type', type, total FROM ({TOTALS_BY_STORE_TYPE_SQL})
+UNION ALL SELECT 'cluster', CAST(cluster AS VARCHAR), total FROM ({TOTALS_BY_CLUSTER_SQL})
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.enrich import MERGED_COLUMNS, join_holidays, join_oil, join_stores, join_transactions
 from shelfcast.plans.preparation import MERGE_SOURCES_SQL
-from shelfcast.plans.stages import code_version, run_key, source_fingerprint
+from shelfcast.plans.stages import run_key
 from shelfcast.session import output_path
 from shelfcast.sources.tables import SCHEMAS, load_sources
 
@@ -86,14 +86,23 @@ def merge_stream(spark: SparkSession, source: str, data_dir: str, out_dir: str,
 
 
 def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in SCHEMAS]
-    return output_path(spark, "streams", name, run_key(source_fingerprint(spark, paths), code_version()))
+    """Where a stream keeps its progress: one folder for each source, so that new files continue it."""
+    return output_path(spark, "streams", name, run_key(data_dir.rstrip("/")))
+
+
+def _history_files(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folder to watch for sales files and their name pattern, for a table of one or of many files."""
+    table = f"{data_dir.rstrip('/')}/sales_history.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (table, "*.parquet") if store.getFileStatus(path).isDirectory() else (data_dir, "sales_history.parquet")
 
 
 def streaming_store_day_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the totals stream over the sales history until it has caught up, then read the totals."""
     out_dir = out_dir or _stream_dir(spark, "store_day_totals", data_dir)
-    query = store_day_totals_stream(spark, data_dir, out_dir, "sales_history.parquet")
+    folder, files = _history_files(spark, data_dir)
+    query = store_day_totals_stream(spark, folder, out_dir, files)
     query.awaitTermination()
     return current_totals(spark, out_dir)
 
@@ -101,7 +110,8 @@ def streaming_store_day_totals(spark: SparkSession, data_dir: str, out_dir: str
 def streaming_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the merge stream over the sales history until it has caught up, then read the merged rows."""
     out_dir = out_dir or _stream_dir(spark, "merged_rows", data_dir)
-    query = merge_stream(spark, data_dir, data_dir, out_dir, "sales_history.parquet")
+    folder, files = _history_files(spark, data_dir)
+    query = merge_stream(spark, folder, data_dir, out_dir, files)
     query.awaitTermination()
     return spark.read.parquet(f"{out_dir}/rows").select(*MERGED_COLUMNS)
 
