@@ -145,16 +145,13 @@ def approx_quantiles(df: DataFrame, col: str, by: list[str], qs: list[float],
     return agg.select(*by, "n", F.inline(pairs)).select(*by, "q", "n", "value")
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct counts of every column, exact where the column is small.
+def approx_distinct(df: DataFrame) -> DataFrame:
+    """Approximate distinct counts of every column, in one pass of Theta sketches.
 
-    One HyperLogLog++ pass estimates every column; columns whose estimate is
-    small get a second, exact pass, which is cheap because their partial
-    aggregates hold few distinct keys.
+    A sketch is exact up to a few thousand values and about 1% off beyond.
+    Hashes of the values go in, so that columns of every type are counted alike.
     """
-    cols = df.columns
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in cols]).first()
-    small = [c for c in cols if est[c] <= exact_below]
-    exact = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first() if small else None
-    rows = [(c, int(exact[c]) if exact is not None and c in small else int(est[c])) for c in cols]
-    return df.sparkSession.createDataFrame(rows, "column string, approx_distinct bigint")
+    counts = [F.theta_sketch_estimate(F.theta_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), 13)).alias(c)
+              for c in df.columns]
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("approx_distinct")) for c in df.columns])
+    return df.agg(*counts).select(F.inline(pairs))

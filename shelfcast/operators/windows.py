@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.ordering import row_index
 
-# The per-step inputs of the recurrent models, in order.
+# What a step of the plain sequence windows holds, in order.
 STEP_FEATURES = ["promo", "oil_price", "holiday", "events"]
 
 

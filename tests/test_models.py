@@ -15,6 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import recurrent as R
 from shelfcast.operators import recurrent_kernels as K
 from shelfcast.operators.arima import arima_inputs, backtest, fit_forecast
 from shelfcast.operators.records import forecast_mse, forecast_records, prediction_stats
@@ -144,3 +145,40 @@ def test_forecast_records_are_ordered_and_flag_gaps(spark):
     assert recs[2]["prediction_status"] == "failed"
     assert recs[1]["prediction_id"] != recs[2]["prediction_id"]
     assert recs[1]["prediction_timestamp"] == "2021-04-01T12:00:00Z"
+
+
+def _panel(spark, days: int = 90):
+    rng = np.random.default_rng(11)
+    rows = []
+    for store in range(6):
+        promo = rng.uniform(-1, 1, days)
+        for i in range(days):
+            part = "train" if i < 60 else "validation" if i < 75 else "test"
+            label = None if i == 40 else float(1.0 + 2.0 * promo[i - 1] + 0.2 * store)
+            rows.append((store, DAY0 + dt.timedelta(days=i), store * days + i, [float(promo[i]), float(store)], label, part))
+    return spark.createDataFrame(rows, "store long, date date, id long, step array<float>, label double, part string")
+
+
+@pytest.mark.parametrize("kind", ["lstm", "gru"])
+def test_trained_network_beats_a_constant_on_held_out_days(spark, kind):
+    cfg = R.TrainConfig(units=8, steps=5, batch=16, epochs=12, lr=0.02, dropout=0.0)
+    shards = R.shard_rows(_panel(spark).repartition(5), ["store"], ["date"], shards=2).checkpoint()
+    model = R.fit_recurrent(shards, kind, cfg)
+    test = R.predictions(shards, model, "test", cfg.steps).toPandas()
+    assert len(test) == 6 * 15 and test.id.is_unique
+    assert np.mean((test.label - test.prediction) ** 2) < 0.5 * test.label.var(ddof=0)
+    assert model.history[-1]["val_loss"] < model.history[0]["val_loss"]
+
+
+def test_fitted_weights_do_not_depend_on_the_number_of_tasks(spark):
+    cfg = R.TrainConfig(units=4, steps=5, batch=32, epochs=2)
+    shards = R.shard_rows(_panel(spark), ["store"], ["date"], shards=4).checkpoint()
+    one, many = (R.fit_recurrent(shards.repartition(n), "gru", cfg).vector for n in (1, 4))
+    np.testing.assert_allclose(one, many, rtol=1e-4, atol=1e-6)
+
+
+def test_training_without_windows_keeps_the_first_weights(spark):
+    panel = _panel(spark)
+    for rows in (panel.limit(0), panel.filter("date < '2021-03-03'")):
+        model = R.fit_recurrent(R.shard_rows(rows, ["store"], ["date"]), "gru", R.TrainConfig(units=4))
+        assert model.history == [] and np.isfinite(model.vector).all()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.fill import backfill, forward_fill, interpolate_time
 from shelfcast.operators.ordering import blocked_trailing_mean, head_rows, row_index, tail_rows
+from shelfcast.operators.profile import approx_distinct
 from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.operators.splits import split_holdout, split_ordered
 from shelfcast.operators.timeseries import missing_days
@@ -191,3 +192,12 @@ def test_exact_quantiles_match_percentile_across_partitions(spark):
     np.testing.assert_allclose(overall[0]["quantiles"], everything)
     empty = exact_quantiles(df.filter("v > 1000"), "v", [0.5]).collect()
     assert empty[0]["n"] == 0 and empty[0]["quantiles"] == [None]
+
+
+def test_distinct_estimates_are_exact_for_small_columns_of_every_type(spark):
+    df = spark.range(30_000).selectExpr(
+        "id", "date_add(date'2021-01-01', int(id % 90)) day", "if(id % 3 = 0, '', if(id % 3 = 1, 'a', null)) name",
+        "if(id % 2 = 0, double('nan'), 1.5) value", "cast(null as int) none")
+    found = {row["column"]: row["approx_distinct"] for row in approx_distinct(df).collect()}
+    assert (found["day"], found["name"], found["value"], found["none"]) == (90, 2, 2, 0)
+    assert abs(found["id"] - 30_000) < 1_500
