@@ -107,18 +107,31 @@ def _similar(sets: list[np.ndarray], blocks: np.ndarray, similarity: float) -> t
     return np.nonzero(linked)
 
 
-def _compare(similarity: float):
+def _class_sets(keys: np.ndarray, texts: list[str], size: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Which of ``texts`` stand for their class, one for each class, and their n-gram sets."""
+    sets, own = [], []
+    for part in slices(iter([pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"])]), "text"):
+        grams, bounds = ngram_sets(part["text"], size)
+        own.append(class_keys(grams, bounds))
+        sets += [grams[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    right = np.flatnonzero(np.concatenate(own) == keys)
+    at = right[np.unique(keys[right], return_index=True)[1]]
+    return at, [sets[i] for i in at]
+
+
+def _compare(similarity: float, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple] = {}
+        held: dict[tuple[int, str], tuple[int, int]] = {}
         current = None
 
         def compared() -> pa.RecordBatch:
-            keys, copies = np.array(list(held)), np.array([row[1] for row in held.values()])
-            blocks = np.array([row[0] for row in held.values()])
-            if current[1] != current[2] and blocks.min() == blocks.max():
-                left = right = np.zeros(0, int)
-            else:
-                left, right = _similar([np.frombuffer(row[2], np.uint64) for row in held.values()], blocks, similarity)
+            keys = np.array([key for key, _ in held])
+            blocks, copies = np.array(list(held.values())).T
+            left = right = np.zeros(0, int)
+            if current[1] == current[2] or blocks.min() != blocks.max():
+                at, sets = _class_sets(keys, [text for _, text in held], size)
+                keys, blocks, copies = keys[at], blocks[at], copies[at]
+                left, right = _similar(sets, blocks, similarity)
             links = np.bincount(left, copies[right], len(keys)) + np.bincount(right, copies[left], len(keys))
             found = np.flatnonzero(links)
             return pa.RecordBatch.from_arrays(
@@ -126,13 +139,13 @@ def _compare(similarity: float):
                  pa.array(keys[spanning(len(keys), left, right)[found]])], ["class", "links", "near"])
 
         for batch in batches:
-            for group, x, y, block, key, copies, grams in zip(*(batch[name].to_pylist() for name in (
-                    "group", "x", "y", "block", "class", "copies", "grams"))):
+            for group, x, y, block, key, copies, text in zip(*(batch[name].to_pylist() for name in (
+                    "group", "x", "y", "block", "class", "copies", "text"))):
                 if (group, x, y) != current:
                     if held:
                         yield compared()
                     held, current = {}, (group, x, y)
-                held[key] = (block, copies, grams)
+                held[key, text] = (block, copies)
         if held:
             yield compared()
 
@@ -175,23 +188,14 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = NG
     members = written(groups.join(sizes, "group").join(classes.drop("bands"), "class")
                       .withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int")), "members")
 
-    def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            grams, bounds = ngram_sets(batch["text"], size)
-            own = np.flatnonzero(class_keys(grams, bounds) == batch["class"].to_numpy())
-            sets = [grams[bounds[i]:bounds[i + 1]].tobytes() for i in own]
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["text"]).take(pa.array(own)).columns, pa.array(sets, pa.binary())],
-                                             ["group", "blocks", "block", "class", "copies", "grams"])
-
     texts = docs.select(F.col("doc_id").alias("class_id"), "text").filter("text is not null")
-    sets = (texts.join(members, texts.class_id.eqNullSafe(members.class_id))
-            .select("group", "blocks", "block", "class", "copies", "text")
-            .mapInArrow(grams_of, "group long, blocks int, block int, class long, copies long, grams binary"))
-    tiles = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    # Texts travel to the tiles, not n-gram sets: hashes take more room and do not compress.
+    tiles = (texts.join(members, texts.class_id.eqNullSafe(members.class_id))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "group", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
-        "block", "class", "copies", "grams")
+        "block", "class", "copies", "text"))
     links = written(tiles.repartition("group", "x", "y").sortWithinPartitions("group", "x", "y")
-                    .mapInArrow(_compare(similarity), "class long, links long, near long"), "links")
+                    .mapInArrow(_compare(similarity, size), "class long, links long, near long"), "links")
     joined = components(links.select(F.col("class").alias("a"), F.col("near").alias("b")))
     totals = links.groupBy("class").agg(F.sum("links").alias("links"))
     linked = (classes.drop("bands").join(totals, "class", "left")
