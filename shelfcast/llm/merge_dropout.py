@@ -2,15 +2,16 @@
 
 Byte-pair merging joins the neighbouring pieces that make the best-ranked
 piece, best first.  Here each candidate merge is skipped with probability
-``dropout`` when its turn comes, as a keyed hash of the seed, the piece and the
-place decides.  The same text, seed and variant always give the same pieces;
-another seed gives another segmentation, and all of them decode to the text.
+``dropout`` when its turn comes.  A keyed hash of the seed, the text and the
+place decides: it gives the number of candidates that are merged before the
+next one is skipped.  So every occurrence of a word has skips of its own.  The
+same text and seed always give the same pieces; another seed gives another
+segmentation, and all of them decode to the text.
 
 White space begins a piece and never lies inside one behind other characters,
-so a text falls into chunks that are merged independently: the spaces before a
-word and the word.  A worker merges a chunk once for each of its variants.
-Short chunks, which are frequent, have several.  Which one an occurrence takes
-depends on the seed, the text and the place in it.
+so a text falls into chunks that are merged one after another: the spaces
+before a word and the word.  The pieces of a chunk follow from the turns at
+which a merge is skipped, so a worker remembers them by chunk and turns.
 
 Defined cases: a null text is encoded as an empty one, which has no pieces;
 repeated rows get equal pieces; a character without a piece is encoded as its
@@ -20,10 +21,12 @@ bytes; an empty table gives no rows.
 from __future__ import annotations
 
 import heapq
+import math
 import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import pyarrow as pa
 import xxhash
@@ -34,13 +37,10 @@ from shelfcast.session import ship_package
 
 SPACE = "▁"
 CHUNK = re.compile(" *[^ ]+| +")
+#: The same, with letters cut off from a full stop or comma behind them.
+CHUNK_OF_LETTERS = re.compile(r" *[^\W\d_]++(?=[.,])| *[^ ]+| +")
 DROPOUT = 0.1
-#: Segmentations of a chunk of up to ``LONGEST_VARIED`` characters; a longer one has one for each seed.
-VARIANTS = 8
-LONGEST_VARIED = 5
-#: Chunks in a row that take the same variant.
-STRETCH = 32
-#: Up to this many characters a chunk is merged by searching its list of candidates.
+#: Up to this many characters a chunk is merged by searching its list of candidates, and remembered.
 SHORT = 48
 #: Segmentations that a worker process remembers.
 REMEMBERED = 1_000_000
@@ -48,6 +48,12 @@ REMEMBERED = 1_000_000
 LITERAL = "\0" + SPACE
 
 
+def _characters(chunk: str) -> list[str]:
+    if SPACE in chunk:
+        return [SPACE if char == " " else LITERAL if char == SPACE else char for char in chunk]
+    return [*chunk.replace(" ", SPACE)]
+
+
 class MergeDropout:
     """Encodes and decodes with the pieces of a SentencePiece model of the merge type."""
 
@@ -55,105 +61,119 @@ class MergeDropout:
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
-        self._seed, self._bound = seed, int(dropout * 2 ** 32)
-        count = self.model.vocab_size()
-        plain = [i for i in range(count) if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i))]
-        self._ids = {self.model.id_to_piece(i): i for i in plain}
-        self._bytes = {int(self.model.id_to_piece(i)[3:5], 16): i for i in range(count) if self.model.is_byte(i)}
-        self._rank = {piece: -self.model.get_score(i) for piece, i in self._ids.items()}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self._ids):
+        self._seed, self._dropout = seed, dropout
+        size = self.model.vocab_size()
+        plain = [i for i in range(size) if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i))]
+        ids = {self.model.id_to_piece(i): i for i in plain}
+        bytes_of = {i: int(self.model.id_to_piece(i)[3:5], 16) for i in range(size) if self.model.is_byte(i)}
+        self._rank = {piece: -self.model.get_score(i) for piece, i in ids.items()}
+        if any(SPACE in piece.lstrip(SPACE) for piece in ids):
             raise ValueError("the model has pieces with white space behind other characters")
-        self._split_tail = not any(re.search(r"[^\W\d_][.,]", piece) for piece in self._ids if piece[:-1].isalpha())
-        written = {i: piece.replace(SPACE, " ").encode() for piece, i in self._ids.items()}
-        self._written = written | {i: bytes([byte]) for byte, i in self._bytes.items()}
-        self._short: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
-        self._long: dict[str, bytes] = {}
-
-    def _skips(self, piece: str, place: int, key: int) -> bool:
-        return xxhash.xxh3_64_intdigest(piece, key + place) & 0xFFFFFFFF < self._bound
-
-    def pieces(self, chunk: str, variant: int = 0) -> list[str]:
-        """The pieces of one chunk in one variant."""
-        parts = [SPACE if char == " " else LITERAL if char == SPACE else char for char in chunk]
-        key = xxhash.xxh3_64_intdigest(chunk, self._seed * VARIANTS + variant) >> 1
-        return self._search(parts, key) if len(parts) <= SHORT else self._agenda(parts, key)
-
-    def _search(self, parts: list[str], key: int) -> list[str]:
-        """Merge a short list of parts: the agenda is a plain list, searched for its best entry."""
-        rank, never = self._rank.get, float("inf")
-        places = list(range(len(parts)))
+        joined = any(re.search(r"[^\W\d_][.,]", piece) for piece in ids)
+        self._chunks = (CHUNK if joined else CHUNK_OF_LETTERS).findall
+        written = {i: piece.replace(SPACE, " ").encode() for piece, i in ids.items()}
+        self._written = written | {i: bytes([byte]) for i, byte in bytes_of.items()}
+        self._codes = {piece: i.to_bytes(4, "little") for piece, i in ids.items()}
+        self._bytes = {byte: i.to_bytes(4, "little") for i, byte in bytes_of.items()}
+        self._known: dict[str | tuple, tuple[bytes, int]] = {}
+
+    def _gaps(self, text: str) -> Iterator[float]:
+        """Numbers of candidates that are merged before each skipped one."""
+        if self._dropout <= 0:
+            yield math.inf
+        key = xxhash.xxh3_64_intdigest(text, self._seed)
+        scale = 1 / math.log1p(-self._dropout) if self._dropout < 1 else 0.0
+        for turn in count():
+            drawn = (xxhash.xxh3_64_intdigest(turn.to_bytes(8, "little"), key) >> 11) + 1
+            yield int(math.log(drawn * 2.0 ** -53) * scale)
+
+    def _search(self, parts: list[str], skips: list[float], gaps: Iterator[float]) -> int:
+        """Merge a short list of parts in place: the agenda is a plain list, searched for its best entry.
+
+        ``skips`` are the turns at which a merge is skipped, as far as they are
+        drawn, the next one last.  More are added when that one has come.
+        Returns the number of turns.
+        """
+        rank, never, turn = self._rank.get, math.inf, 0
         agenda = [rank(left + right, never) for left, right in zip(parts, parts[1:])]
         while agenda and (best := min(agenda)) < never:
             at = agenda.index(best)
-            pair = parts[at] + parts[at + 1]
-            if self._bound and self._skips(pair, places[at], key):
+            if turn in skips:
+                if turn == skips[-1]:
+                    skips.append(turn + 1 + next(gaps))
                 agenda[at] = never
-                continue
-            parts[at:at + 2] = [pair]
-            del agenda[at], places[at + 1]
-            if at < len(agenda):
-                agenda[at] = rank(pair + parts[at + 1], never)
-            if at:
-                agenda[at - 1] = rank(parts[at - 1] + pair, never)
-        return parts
-
-    def _agenda(self, parts: list[str], key: int) -> list[str]:
-        """Merge a list of any length: the agenda is a heap, and parts know their neighbours."""
+            else:
+                parts[at] = pair = parts[at] + parts.pop(at + 1)
+                del agenda[at]
+                if at < len(agenda):
+                    agenda[at] = rank(pair + parts[at + 1], never)
+                if at:
+                    agenda[at - 1] = rank(parts[at - 1] + pair, never)
+            turn += 1
+        return turn
+
+    def _agenda(self, parts: list[str], left: float, gaps: Iterator[float]) -> tuple[list[str], float]:
+        """Merge a list of any length: the agenda is a heap, and parts know their neighbours.
+
+        ``left`` candidates are merged before the next skip; returns the parts and what is left then.
+        """
         rank = self._rank
         after, before = [*range(1, len(parts)), -1], list(range(-1, len(parts) - 1))
         agenda = [(rank[pair], at, pair) for at, pair in enumerate(map("".join, zip(parts, parts[1:]))) if pair in rank]
         heapq.heapify(agenda)
         while agenda:
-            _, left, pair = heapq.heappop(agenda)
-            right = after[left]
-            stale = right < 0 or not parts[left] or parts[left] + parts[right] != pair
-            if stale or self._bound and self._skips(pair, left, key):
+            _, first, pair = heapq.heappop(agenda)
+            second = after[first]
+            if second < 0 or not parts[first] or parts[first] + parts[second] != pair:
                 continue
-            parts[left], parts[right] = pair, ""
-            after[left] = following = after[right]
+            if not left:
+                left = next(gaps)
+                continue
+            left -= 1
+            parts[first], parts[second] = pair, ""
+            after[first] = following = after[second]
             if following >= 0:
-                before[following] = left
-            for first, second in ((before[left], left), (left, following)):
-                if min(first, second) >= 0 and (joined := parts[first] + parts[second]) in rank:
-                    heapq.heappush(agenda, (rank[joined], first, joined))
-        return [part for part in parts if part]
-
-    def _merged(self, chunk: str, variant: int) -> bytes:
-        ids = array("I")
-        for piece in self.pieces(chunk, variant):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            else:
-                ids.extend(self._bytes[byte] for byte in (SPACE if piece == LITERAL else piece).encode())
-        return ids.tobytes()
-
-    def _learn(self, chunk: str, variant: int) -> bytes:
-        """Merge a chunk that no dictionary holds; full stops and commas behind letters are merged by themselves."""
-        known, variant = (self._long, 0) if len(chunk) > LONGEST_VARIED else (self._short[variant], variant)
-        letters = chunk.rstrip(".,")
-        if self._split_tail and letters != chunk and letters[-1:].isalpha():
-            tail = chunk[len(letters):]
-            ids = b"".join(self._short[variant].get(part) or self._long.get(part) or self._learn(part, variant)
-                           for part in (letters, tail))
-        else:
-            ids = self._merged(chunk, variant)
-        known[chunk] = ids
-        return ids
+                before[following] = first
+            for one, other in ((before[first], first), (first, following)):
+                if min(one, other) >= 0 and (joined := parts[one] + parts[other]) in rank:
+                    heapq.heappush(agenda, (rank[joined], one, joined))
+        return [part for part in parts if part], left
+
+    def _coded(self, parts: list[str]) -> bytes:
+        try:
+            return b"".join(map(self._codes.__getitem__, parts))
+        except KeyError:
+            return b"".join(self._codes.get(part) or b"".join(
+                self._bytes[byte] for byte in (SPACE if part == LITERAL else part).encode()) for part in parts)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if len(self._long) > REMEMBERED:
-            self._long.clear()
-        chunks, turn, parts = CHUNK.findall(" " + text), xxhash.xxh3_64_intdigest(text, self._seed), []
-        long = self._long.get
-        for start in range(0, len(chunks), STRETCH):
-            turn = turn * 6364136223846793005 + 1442695040888963407 & 0xFFFFFFFFFFFFFFFF
-            variant, some = (turn >> 40) % VARIANTS, chunks[start:start + STRETCH]
-            parts += [ids or long(chunk) or self._learn(chunk, variant)
-                      for ids, chunk in zip(map(self._short[variant].get, some), some)]
-        return b"".join(parts)
+        known, coded, gaps = self._known.get, [], self._gaps(text)
+        left = next(gaps)
+        for chunk in self._chunks(" " + text):
+            found = known(chunk)
+            if found and left >= found[1]:
+                left -= found[1]
+                coded.append(found[0])
+            elif len(chunk) > SHORT:
+                parts, left = self._agenda(_characters(chunk), left, gaps)
+                coded.append(self._coded(parts))
+            else:
+                skips = [left]
+                while found and skips[-1] < found[1]:
+                    found = known((chunk, *skips))
+                    skips.append(skips[-1] + 1 + next(gaps))
+                if not found:
+                    parts = _characters(chunk)
+                    turns = self._search(parts, skips, gaps)
+                    if len(self._known) >= REMEMBERED:
+                        self._known.clear()
+                    found = self._known[(chunk, *skips[:-1]) if len(skips) > 1 else chunk] = self._coded(parts), turns
+                left = skips[-1] - found[1]
+                coded.append(found[0])
+        return b"".join(coded)
 
     def decode(self, ids: bytes) -> str:
         """The text that ``ids`` came from."""

@@ -191,3 +191,17 @@ def test_merge_dropout_varies_and_decodes(docs, empty):
     rows = merge_dropout.encode_texts(docs, path).collect()
     assert Counter((row.doc_id, row.decoded) for row in rows) == Counter((row.doc_id, row.text or "") for row in docs.collect())
     assert merge_dropout.encode_texts(empty, path).count() == 0
+
+
+def test_every_occurrence_of_a_long_word_is_varied_by_itself():
+    path = vocabulary_path("piece_bpe_32k.model")
+    plain, varied = merge_dropout.MergeDropout(path, 0, 0.0), merge_dropout.MergeDropout(path, 0, 0.1)
+    ids = np.frombuffer(varied.encode(" ".join(["understanding"] * 2000)), "<u4").tolist()
+    pieces = varied.model.id_to_piece(ids)
+    starts = [i for i, piece in enumerate(pieces) if piece.startswith(merge_dropout.SPACE)]
+    forms = Counter(tuple(ids[start:end]) for start, end in zip(starts, [*starts[1:], len(ids)]))
+    usual, count = forms.most_common(1)[0]
+    merges = len(" understanding") - len(usual)
+    # Other routes can lead to the usual pieces too, so they are more frequent than texts without a skip.
+    assert list(usual) == plain.model.encode("understanding") and len(forms) > 20
+    assert 0.9 ** merges < count / 2000 < 0.9
