@@ -2,12 +2,15 @@
 
 Every line gets an id, and every position of a text a rank that stands for the
 lines from there on.  Ranks begin as the ids and are doubled: the rank of 2n
-lines joins the rank of the first n with that of the n behind them.  Doubling
-ends at ``MIN_LINES`` lines, where positions of equal rank are exactly an
-interval of the corpus's suffix array whose common prefix has at least that
-many lines.  Longer repeats are chains of such positions, so a deeper order
-would not change which lines repeat.  Within an interval the first position
-stays, and the lines of every later one are deleted.
+lines joins the rank of the first n with that of the n behind them.  Positions
+of equal rank for n lines are exactly an interval of the corpus's suffix array
+whose common prefix has at least n lines.  Within an interval the first
+position stays, and the lines of every later one are deleted.
+
+A run counts from ``MIN_WORDS`` words on, be it a single line, or from
+``MIN_LINES`` lines on.  So a lone bracket stays, while repeated boilerplate
+and passages go.  Longer repeats are chains of such runs, so a deeper order
+would not change which lines repeat.
 
 All of it is built from column expressions, aggregates and joins.  Intervals
 are counted before the shuffle, so a run that fills a third of the corpus
@@ -15,19 +18,25 @@ arrives as a few rows, and the join back to its copies can be split.
 
 Defined cases: blank lines neither count nor go; a null text stays null; rows
 that repeat an id and its text are one document and all stay alike; a copy
-that overlaps its own first occurrence stays; null ids come first; an empty
-table gives no rows; other columns of the input are carried along.
+that overlaps its own first occurrence stays; rows without an id come last, so
+that a document with an id keeps its lines; an empty table gives no rows; other
+columns of the input are carried along.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.staging import written
 
+MIN_WORDS = 5
 MIN_LINES = 3
 WORD = r"[^\x20\x09-\x0D]"
+BLANKS = r"[\x20\x09-\x0D]+"
 
 
 def _joined(ranks: str, ahead: int) -> Column:
@@ -38,17 +47,27 @@ def _joined(ranks: str, ahead: int) -> Column:
 
 
 def run_ranks(docs: DataFrame, lines: str, min_lines: int = MIN_LINES) -> DataFrame:
-    """``docs`` with ``ranks``: for each position the rank of the ``min_lines`` lines from there on."""
-    ranked = docs.withColumn("ranks", F.transform(lines, lambda line: F.xxhash64(line["text"])))
-    width = 1
-    while width < min_lines:
-        ahead = min(width, min_lines - width)
-        ranked = ranked.withColumn("ranks", _joined("ranks", ahead))
-        width += ahead
+    """``docs`` with ``ranks_1`` to ``ranks_<min_lines>``: for each position the rank of so many lines from there on."""
+    ranked = docs.withColumn("ranks_1", F.transform(lines, lambda line: F.xxhash64(line["text"])))
+    for width in range(2, min_lines + 1):
+        half = 1 << (width - 1).bit_length() - 1
+        ranked = ranked.withColumn(f"ranks_{width}", _joined(f"ranks_{half}", width - half))
     return ranked
 
 
-def cut_repeats(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _runs(width: int, min_words: int, min_lines: int) -> Column:
+    """Runs of ``width`` lines that count.  One whose lines all count by themselves is left out, as they are found alone."""
+    runs = F.transform(f"ranks_{width}", lambda rank, i: F.struct(rank.alias("rank"), i.alias("start"), F.lit(width).alias("size")))
+    words = lambda run, step: F.get("words", run["start"] + step)
+    if width == 1:
+        return F.filter(runs, lambda run: words(run, 0) >= min_words)
+    each = lambda run: [words(run, step) for step in range(width)]
+    enough = lambda run: F.lit(True) if width == min_lines else reduce(add, each(run)) >= min_words
+    return F.filter(runs, lambda run: enough(run) & (F.least(*each(run)) < min_words))
+
+
+def cut_repeats(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_id", text: str = "text",
+                min_words: int = MIN_WORDS) -> DataFrame:
     """The input as struct ``row`` with ``n_lines``, ``n_removed`` and ``kept_text``."""
     body = F.col(f"row.`{text}`")
     keyed = docs.select(F.struct("*").alias("row")).select(
@@ -56,18 +75,20 @@ def cut_repeats(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_
     lines = (keyed.filter(body.isNotNull()).select("doc", "text_key", F.split(body, "\n").alias("split"))
              .withColumn("lines", F.filter(F.transform("split", lambda line, i: F.struct(line.alias("text"), i.alias("at"))),
                                            lambda line: line["text"].rlike(WORD))))
-    ranked = run_ranks(lines, "lines", min_lines).select(
-        "doc", "text_key", F.transform("lines", lambda line: line["at"]).alias("places"), "ranks")
-    # The outer form keeps Spark from testing the ranks' size in a filter of its own, which would compute them again.
-    runs = ranked.select("doc", "text_key", "places", F.posexplode_outer("ranks").alias("start", "rank")).select(
-        "rank", F.struct("doc", "text_key", "start").alias("place"),
-        F.slice("places", F.col("start") + 1, min_lines).alias("lines"))
+    counted = lines.withColumn("words", F.transform("lines", lambda line: F.size(F.array_remove(F.split(line["text"], BLANKS), ""))))
+    ranked = run_ranks(counted, "lines", min_lines).select(
+        "doc", "text_key", F.transform("lines", lambda line: line["at"]).alias("places"),
+        F.concat(*[_runs(width, min_words, min_lines) for width in range(1, min_lines + 1)]).alias("runs"))
+    # The outer form keeps Spark from testing the runs' size in a filter of its own, which would compute them again.
+    runs = ranked.select("doc", "text_key", "places", F.explode_outer("runs").alias("run")).select(
+        "run.rank", F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "text_key", "run.start").alias("place"),
+        F.slice("places", F.col("run.start") + 1, F.col("run.size")).alias("lines"))
     # Written tables on both sides of a join let Spark split the rows of a frequent run over tasks.
     intervals = written(runs.filter("rank is not null").groupBy("rank").agg(
         F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last").select("rank", "first"), "intervals")
     place, first = F.col("place"), F.col("first")
     same = place["doc"].eqNullSafe(first["doc"]) & (place["text_key"] == first["text_key"])
-    later = runs.join(intervals, "rank").filter(F.when(same, place["start"] >= first["start"] + min_lines).otherwise(True))
+    later = runs.join(intervals, "rank").filter(F.when(same, place["start"] >= first["start"] + F.size("lines")).otherwise(True))
     removed = (later.select(place["doc"].alias("doc"), place["text_key"].alias("text_key"), F.explode("lines").alias("line"))
                .groupBy("doc", "text_key").agg(F.sort_array(F.collect_set("line")).alias("removed")))
     removed = removed.withColumnsRenamed({"doc": "removed_doc", "text_key": "removed_key"})

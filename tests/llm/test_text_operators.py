@@ -118,6 +118,14 @@ def test_later_runs_of_lines_go(docs, empty):
     assert len(rows) == docs.count() and line_dedup.cut_repeats(empty).count() == 0
 
 
+def test_a_single_repeated_line_goes_if_it_has_enough_words(spark):
+    notice, passage = "Printed with the kind permission of all", " ".join(_prose(9, 60))
+    texts = [f"one\n{notice}\n}}", f"two\n}}\n{notice}", passage, passage, "a b c\nd e\nfour", "five\na b c\nd e", "d e\nsix"]
+    rows = line_dedup.cut_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    kept = {row["row"].doc_id: row.kept_text for row in rows}
+    assert kept == dict(enumerate([texts[0], "two\n}", passage, "", texts[4], "five", texts[6]]))
+
+
 def test_secrets_are_found_and_replaced(spark, docs, empty):
     key, code = "AKIA" + "ABCDEFGH12345678", "0123456789abcdef" * 2
     texts = [f'é token = "{code}" and {key}.', "password: short", "PASSWD=longenough1;", None]
