@@ -1,8 +1,10 @@
 """Credentials in texts: fixed patterns, and formats learned from what the patterns find.
 
 The patterns find assignments, access keys and long hexadecimal strings.  What
-they find in the corpus labels examples of credentials; other long runs of the
-same characters are examples of ordinary text.  A probabilistic automaton is
+they find in the corpus labels examples of credentials.  Examples of ordinary
+text are only runs that are surely text: plain words and numbers, and what
+stands in many texts.  Other runs may be credentials that no pattern knows, so
+nothing is learned from them.  A probabilistic automaton is
 inferred from each (see ``automata``), and every run that no pattern has found
 is scored by how much shorter the credentials' automaton describes it than the
 other.  Runs above the threshold are added under the kind ``format``.
@@ -11,13 +13,14 @@ The automata are fitted on at most ``EXAMPLES`` examples of either sort, the
 ones with the smallest hashes in the whole corpus.  Scanning covers every text.
 
 Defined cases: a null text is scanned as an empty one; repeated rows get equal
-results; with fewer than ``LEAST_EXAMPLES`` examples nothing is added to what
+results; a format of lower-case letters only is taken for words; with fewer than ``LEAST_EXAMPLES`` examples nothing is added to what
 the patterns find; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -41,6 +44,10 @@ PATTERNS = ("assign", "access", "hex")
 KINDS = (*PATTERNS, FORMAT)
 #: Runs that are scored by format.
 RUN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+#: Runs that are surely text: words and numbers, joined by punctuation.
+PLAIN = re.compile(r"[+/_.=-]*(?:(?:[A-Z]?[a-z]+[0-9]?|[0-9]+)(?:[+/_.=-]+|\Z))+")
+#: Any other run is text as well if it stands in so many texts.
+MANY_TEXTS = 10
 EXAMPLES = 2000
 LEAST_EXAMPLES = 50
 #: Longer examples are left out of the fit, not out of the scan.
@@ -78,13 +85,19 @@ def other_runs(text: str, spans: list[tuple[str, int, int, int]]) -> Iterator[re
 
 
 class Formats:
-    """Scores a run by the two automata; ``threshold`` is met by no more than 1 in 1,000 held-out ordinary runs."""
+    """Scores a run by two automata, each inferred from every other example; the examples held out set the threshold.
+
+    It lies halfway between the scores of text and of credentials.  Where these
+    overlap, it is met by no more than 1 in 1,000 runs of text.
+    """
 
     def __init__(self, credentials: list[str], ordinary: list[str]):
-        self._credential = Automaton(credentials)
+        self._credential = Automaton(credentials[::2])
         self._ordinary = Automaton(ordinary[::2])
-        held_out = sorted(map(self.score, ordinary[1::2]), reverse=True)
-        self.threshold = max(MARGIN, held_out[len(held_out) // 1000])
+        text = sorted(map(self.score, ordinary[1::2]), reverse=True)
+        secret = sorted(map(self.score, credentials[1::2]))
+        highest, lowest = text[len(text) // 1000], secret[len(secret) // 100]
+        self.threshold = max(MARGIN, highest, (highest + lowest) / 2)
 
     def score(self, run: str) -> float:
         """Bits a character by which the credentials' automaton describes ``run`` shorter."""
@@ -95,24 +108,34 @@ class Formats:
 
 
 def examples(docs: DataFrame, most: int = EXAMPLES) -> tuple[list[str], list[str]]:
-    """At most ``most`` credentials that the patterns find in ``docs``, and as many other runs."""
+    """At most ``most`` credentials that the patterns find in ``docs``, and as many runs that are surely text."""
     import xxhash
 
+    def first_of(values: set[str]) -> list[str]:
+        return sorted(values, key=lambda value: (xxhash.xxh3_64_intdigest(value) >> 1, value))[:most]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found: dict[bool, set[str]] = {True: set(), False: set()}
+            credentials, plain, others = set(), set(), Counter()
             for text in batch["text"].to_pylist():
                 spans = base_spans(text or "")
-                found[True].update(text[secret:end] for _, _, end, secret in spans if end - secret <= LONGEST_EXAMPLE)
-                found[False].update(run[0] for run in other_runs(text or "", spans) if len(run[0]) <= LONGEST_EXAMPLE)
-            rows = [(label, order, value) for label, values in found.items() for order, value in
-                    sorted((xxhash.xxh3_64_intdigest(value) >> 1, value) for value in values)[:most]]
-            labels, orders, values = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(labels, pa.bool_()), pa.array(orders, pa.int64()), pa.array(values, pa.string())],
-                                             ["credential", "order", "value"])
-
-    rows = docs.select("text").mapInArrow(run, "credential boolean, order long, value string")
-    rows = rows.distinct().persist()
+                credentials.update(text[secret:end] for _, _, end, secret in spans if end - secret <= LONGEST_EXAMPLE)
+                runs = {run[0] for run in other_runs(text or "", spans) if len(run[0]) <= LONGEST_EXAMPLE}
+                words = set(filter(PLAIN.fullmatch, runs))
+                plain |= words
+                others.update(runs - words)
+            rows = [*((True, value, MANY_TEXTS) for value in first_of(credentials)),
+                    *((False, value, MANY_TEXTS) for value in first_of(plain)),
+                    *((False, value, count) for value, count in others.items())]
+            labels, values, counts = zip(*rows) if rows else ((), (), ())
+            orders = [xxhash.xxh3_64_intdigest(value) >> 1 for value in values]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(labels, pa.bool_()), pa.array(orders, pa.int64()), pa.array(values, pa.string()), pa.array(counts, pa.int64())],
+                ["credential", "order", "value", "texts"])
+
+    rows = docs.select("text").mapInArrow(run, "credential boolean, order long, value string, texts long")
+    rows = (rows.groupBy("order", "value").agg(F.bool_or("credential").alias("credential"), F.sum("texts").alias("texts"))
+            .filter(F.col("texts") >= MANY_TEXTS).persist())
     try:
         first = lambda label: [row.value for row in rows.filter(F.col("credential") == label)
                                .orderBy("order", "value").limit(most).collect()]

@@ -146,6 +146,20 @@ def test_learned_formats_tell_held_out_credentials_from_words():
     assert not any(formats.matches(word()) for _ in range(200))
 
 
+def test_bare_tokens_of_a_format_without_a_pattern_are_found(spark):
+    """The tokens are made up.  Some are assigned to a name, which labels their format; the others stand bare."""
+    pick = random.Random(11)
+    token = lambda: "gx_" + "".join(pick.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz0123456789", k=33))
+    word = lambda: "".join(pick.choices("aeinorst", k=pick.randint(16, 22)))
+    bare = [token() for _ in range(150)]
+    texts = [*(f"{word()} token = {token()} {word()}" for _ in range(150)), *(f"{word()} {secret} {word()}" for secret in bare),
+             *(f"{word()} {pick.randint(10 ** 15, 10 ** 16)} www{i % 9}.site.example {word()}" for i in range(150))]
+    rows = secret_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {row["row"].doc_id: [row["row"].text[span.start:span.end] for span in row.spans if span.kind == secret_scan.FORMAT]
+             for row in rows}
+    assert found == {i: [bare[i - 150]] if 150 <= i < 300 else [] for i in range(450)}
+
+
 def _ids(text: str | None) -> bytes:
     from tokenizers import Tokenizer
 
