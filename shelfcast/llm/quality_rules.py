@@ -7,7 +7,8 @@ carriage return.
 
 Defined cases: a null or empty text has no words, fails the length rule and is
 not kept; a repeated row is judged like its first; other columns of the input
-are carried along unchanged under their names.
+are carried along unchanged under their names; stop words are not asked for in
+a language without a list, and a text of unknown language is held to all rules.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ WINDOW = 3
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: The most frequent function words of English, French, German and Spanish.
+#: Languages whose function words are listed, by code.
+LISTED = ("en", "fr", "de", "es")
+#: The most frequent function words of these languages.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "that", "is", "with", "for", "be", "on", "are", "this",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "en", "dans", "que", "est", "pour",
@@ -114,11 +117,23 @@ def base_failed(n: Column) -> Column:
     return (n["n_words"] < MIN_WORDS) | (100 * n["n_repeat_words"] > MAX_REPEATED_PERCENT * n["n_words"])
 
 
-def compile_rules(n: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """One boolean expression over a struct of counts that is true when every rule of the table holds."""
+def has_list(docs: DataFrame, lang: str) -> Column:
+    """Whether the stop words of a document's language are listed; true where the language is unknown."""
+    if lang not in docs.columns:
+        return F.lit(True)
+    return F.coalesce(F.lower(F.col(f"`{lang}`")).rlike(f"^({'|'.join(LISTED)})([-_]|$)"), F.lit(True))
+
+
+def compile_rules(n: Column, rules: tuple[Rule, ...] = RULES, listed: Column | bool = True) -> Column:
+    """One boolean expression over a struct of counts that is true when every rule of the table holds.
+
+    Where ``listed`` is false, the rule on stop words always holds.
+    """
     passed = F.lit(True)
     for rule in rules:
         value = METRICS[rule.metric](n)
+        if rule.metric == "stop_word_ratio":
+            value = F.when(F.lit(listed), value).otherwise(F.lit(rule.low if rule.low is not None else rule.high))
         if rule.low is not None:
             passed = passed & (value >= F.lit(rule.low))
         if rule.high is not None:
@@ -126,13 +141,13 @@ def compile_rules(n: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return passed
 
 
-def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, lang: str = "lang") -> DataFrame:
     """The input as struct ``row`` with its counts, ``base_failed`` and ``kept``."""
-    counted = docs.select(F.struct("*").alias("row"), counts(F.col(f"`{text}`")).alias("n"))
+    counted = docs.select(F.struct("*").alias("row"), counts(F.col(f"`{text}`")).alias("n"), has_list(docs, lang).alias("listed"))
     n = F.col("n")
-    return counted.select("row", "n.*", base_failed(n).alias("base_failed"), (~base_failed(n) & compile_rules(n, rules)).alias("kept"))
+    return counted.select("row", "n.*", base_failed(n).alias("base_failed"), (~base_failed(n) & compile_rules(n, rules, F.col("listed"))).alias("kept"))
 
 
-def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, lang: str = "lang") -> DataFrame:
     """The rows whose text passes, with the input's own columns."""
-    return docs.filter(_let(counts(F.col(f"`{text}`")), lambda n: ~base_failed(n) & compile_rules(n, rules)))
+    return docs.filter(_let(counts(F.col(f"`{text}`")), lambda n: ~base_failed(n) & compile_rules(n, rules, has_list(docs, lang))))

@@ -20,7 +20,7 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Length, symbol, stop-word and line counts of every document, and whether it is kept."""
-    judged = quality_rules.judge(_documents(spark, sf_dir).select("doc_id", "text"))
+    judged = quality_rules.judge(_documents(spark, sf_dir).select("doc_id", "text", "lang"))
     return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "n_stop_words", "n_lines")
 

@@ -65,6 +65,14 @@ def test_quality_counts_match_a_plain_count(docs, empty):
     assert quality_rules.keep_good(empty).count() == 0
 
 
+def test_prose_in_a_language_without_stop_words_is_kept(spark):
+    text = " ".join(_prose(12, 200))
+    rows = [(i, text, lang) for i, lang in enumerate(["pl", "en", "en-GB", None, "est"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {row.doc_id for row in quality_rules.keep_good(docs).collect()} == {0, 4}
+    assert {row["row"].doc_id for row in quality_rules.judge(docs).filter("kept").collect()} == {0, 4}
+
+
 def test_passages_of_earlier_documents_go(docs, empty):
     rows, first = docs.select("doc_id", "text").collect(), {}
     words = [WORD.findall(row.text or "") for row in rows]
