@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (embedding_dedup, jaccard_join, line_dedup, merge_dropout, packing, quality_rules,
-                           secret_scan, substring_dedup, token_planes, warc_bundles)
+from shelfcast.llm import (byte_merges, embedding_dedup, fill_middle, jaccard_join, line_dedup, merge_dropout, packing,
+                           quality_rules, secret_scan, spelling_variants, substring_dedup, token_planes, warc_bundles)
 from shelfcast.llm.tokens import vocabulary_path
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 PIECES = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,3 +84,20 @@ def varied_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
                                        vocabulary_path(PIECES))
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
                         F.sha2("decoded", 256).alias("decoded_sha256"), F.length("decoded").cast("long").alias("n_chars"))
+
+
+def byte_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document in byte-level BPE ids, and digests of the ids and of what they decode to."""
+    coded = byte_merges.encode_texts(_documents(spark, sf_dir), vocabulary_path(BYTE_RANKS))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def rearranged_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text it leads back to."""
+    return fill_middle.transform(_documents(spark, sf_dir)).drop("output")
+
+
+def word_forms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Frequent words of all documents, each with the usual spelling that it is a variant of."""
+    return spelling_variants.group_variants(_documents(spark, sf_dir))
