@@ -71,6 +71,14 @@ def rolling_mean_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("id", "store_nbr", "family", "date", "ma_7", "ma_30")
 
 
+def rolling_mean_series_promo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 7 and 30-row means of promotions within each series, beside those of sales."""
+    rows = dedupe_ids(load_sources(spark, data_dir).sales_history).withColumn("family", normalize_label("family"))
+    for name, column in (("sales", "sales"), ("promo", "onpromotion")):
+        rows = trailing_means(rows, column, [7, 30], ["date", "id"], ["store_nbr", "family"], prefix=f"{name}_ma_")
+    return rows.select("id", "store_nbr", "family", "date", "sales_ma_7", "sales_ma_30", "promo_ma_7", "promo_ma_30")
+
+
 def rolling_mean_rows(spark: SparkSession, data_dir: str, size: int = 365) -> DataFrame:
     """The literal 365-row trailing mean of sales and promotions down the whole cleaned table."""
     rows = cleaned_table(spark, data_dir).select("id", "date", "sales", "promo")
@@ -175,6 +183,14 @@ FROM (SELECT DISTINCT id, store_nbr, replace(lower(family), ' ', '_') AS family,
 WINDOW w7 AS (PARTITION BY store_nbr, family ORDER BY date, id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
        w30 AS (PARTITION BY store_nbr, family ORDER BY date, id ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
 """
+ROLLING_MEAN_SERIES_PROMO_SQL = f"""
+SELECT id, store_nbr, family, date, {', '.join(
+    f"CASE WHEN count({column}) OVER w{n} = {n} THEN avg({column}) OVER w{n} END AS {name}_ma_{n}"
+    for name, column in (("sales", "sales"), ("promo", "onpromotion")) for n in (7, 30))}
+FROM (SELECT DISTINCT id, store_nbr, replace(lower(family), ' ', '_') AS family, date, sales, onpromotion FROM sales_history)
+WINDOW w7 AS (PARTITION BY store_nbr, family ORDER BY date, id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+       w30 AS (PARTITION BY store_nbr, family ORDER BY date, id ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+"""
 _PEARSON = """count(*) AS n, CASE WHEN count(*) >= 2 AND stddev_pop(x) > 0 AND stddev_pop(y) > 0
   THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS r"""
 SALES_OIL_CORRELATION_SQL = f"""

@@ -19,6 +19,8 @@ from shelfcast.operators import recurrent as R
 from shelfcast.operators import recurrent_kernels as K
 from shelfcast.operators.arima import arima_inputs, backtest, fit_forecast
 from shelfcast.operators.records import forecast_mse, forecast_records, prediction_stats
+from shelfcast.operators.windows import scoring_windows
+from shelfcast.plans.stages import StageRunner
 
 DAY0 = dt.date(2021, 3, 1)
 
@@ -182,3 +184,34 @@ def test_training_without_windows_keeps_the_first_weights(spark):
     for rows in (panel.limit(0), panel.filter("date < '2021-03-03'")):
         model = R.fit_recurrent(R.shard_rows(rows, ["store"], ["date"]), "gru", R.TrainConfig(units=4))
         assert model.history == [] and np.isfinite(model.vector).all()
+
+
+def test_a_stopped_training_goes_on_where_it_stopped(spark, tmp_path):
+    cfg = R.TrainConfig(units=4, steps=5, batch=32, epochs=4)
+    shards = R.shard_rows(_panel(spark), ["store"], ["date"], shards=2).checkpoint()
+    whole = R.fit_recurrent(shards, "gru", cfg)
+    runner = StageRunner(spark, str(tmp_path))
+
+    def stops(name, build):
+        if name == "epoch-3":
+            raise KeyboardInterrupt
+        return runner.stage(name, build)
+
+    with pytest.raises(KeyboardInterrupt):
+        R.fit_recurrent(shards, "gru", cfg, stops)
+    resumed = R.fit_recurrent(shards, "gru", cfg, runner.stage)
+    assert runner.ran == [f"epoch-{i}" for i in range(1, 6)]
+    np.testing.assert_allclose(resumed.vector, whole.vector, rtol=1e-4, atol=1e-6)
+    assert len(resumed.history) == 4
+
+
+def test_horizon_rows_are_scored_from_the_rows_before_them(spark):
+    rows = _panel(spark).withColumn("part", F.when(F.col("date") >= "2021-05-20", "horizon").otherwise(F.col("part")))
+    rows = rows.withColumn("label", F.when(F.col("part") != "horizon", F.col("label")))
+    vector, layout = K.flatten(K.init_params("lstm", 2, 4))
+    model = R.TrainedModel("lstm", vector, layout)
+    shards = R.shard_rows(rows, ["store"], ["date"], shards=2)
+    found = {row.id: row.prediction for row in R.predictions(shards, model, "horizon", 5, False).collect()}
+    windows = scoring_windows(rows, ["store"], ["date"], F.col("part") == "horizon", 5)
+    scored = {row.id: row.log_prediction for row in R.score_windows(windows, [model], ["id"]).collect()}
+    assert len(found) == 60 and found == pytest.approx(scored, abs=1e-5)
