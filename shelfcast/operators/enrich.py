@@ -140,6 +140,11 @@ def join_holidays(df: DataFrame, cal: DataFrame, fanout: bool = False) -> DataFr
     return out.fillna(False, subset=["national_holiday", "events", "state_holiday", "city_holiday"])
 
 
+def fill_transactions(merged: DataFrame) -> DataFrame:
+    """A day without a ticket count counts as a day without tickets, as totals and means over transactions need it."""
+    return merged.fillna(0, subset=["transactions"])
+
+
 def merge_sources(src: Sources, fanout: bool = False) -> DataFrame:
     """Sales history and horizon joined with every side input into one table."""
     facts = union_facts(src.sales_history, src.sales_horizon)

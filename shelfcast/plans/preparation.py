@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.clean import CLEAN_COLUMNS, CleanConfig, clean_sales
-from shelfcast.operators.enrich import MERGED_COLUMNS
+from shelfcast.operators.enrich import MERGED_COLUMNS, fill_transactions
 from shelfcast.operators.enrich import merge_sources as merge_operator
 from shelfcast.plans.stages import StageRunner, code_version, run_key, source_fingerprint
 from shelfcast.session import output_path
-from shelfcast.sources.tables import SCHEMAS, Sources, load_sources, write_table
+from shelfcast.sources.tables import SCHEMAS, Sources, csv_scan, csv_sink, load_sources, write_table
 
 
 def sources(spark: SparkSession, data_dir: str) -> Sources:
@@ -64,6 +64,17 @@ def merge_sources(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return spark.read.parquet(path).select(*MERGED_COLUMNS)
 
 
+def merge_csv(spark: SparkSession, csv_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the six sources from headed CSV files into one headed CSV, and load that for analysis.
+
+    ``csv_dir`` holds ``<table>.csv`` for each source.  Missing ticket counts are 0 in the loaded rows.
+    """
+    merged = merge_operator(load_sources(spark, csv_dir, fmt="csv"))
+    path = out or output_path(spark, "tables", run_key(csv_dir), "merged.csv")
+    csv_sink(merged, path)
+    return fill_transactions(csv_scan(spark, path, merged.schema))
+
+
 def merge_sources_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The literal merge: each fact row repeats once per matching calendar entry combination."""
     return merged_rows(spark, data_dir, fanout=True)

@@ -58,15 +58,32 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
-
-def _bind(df: DataFrame, schema: T.StructType, nan_as_null: bool) -> DataFrame:
+#: A CSV that keeps every text as it is.  All fields stand in quotes, with quotes inside them doubled, so commas, outer
+#: spaces, backslashes and line breaks survive.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Rows of a CSV part file.  A file with quoted line breaks is read by one task, so large tables need several.
+CSV_ROWS = 1_000_000
+
+
+def _parsed(name: str, kind: T.DataType) -> Column:
+    """A CSV field as a value of its type: null if empty, an error if it is none."""
+    text = F.nullif(F.col(f"`{name}`"), F.lit(""))
+    if isinstance(kind, T.StringType):
+        return text
+    # A cast would also take a lone year or a date with a time behind it.
+    value = F.when(text.rlike(r"^\d{4}-\d\d-\d\d$"), text.try_cast(kind)) if isinstance(kind, T.DateType) else text.try_cast(kind)
+    malformed = F.raise_error(F.concat(F.lit(f"column {name} holds no {kind.simpleString()}: "), text)).cast(kind)
+    return F.when(text.isNull() | value.isNotNull(), value).otherwise(malformed)
+
+
+def _bind(df: DataFrame, schema: T.StructType, nan_as_null: bool, parse: bool = False) -> DataFrame:
+    missing = [name for name in schema.names if name not in df.columns]
+    if missing:
+        raise ValueError(f"no column {', '.join(missing)} among {', '.join(df.columns)}")
     cols: list[Column] = []
-    present = set(df.columns)
     for field in schema.fields:
-        if field.name in present:
-            col = F.col(field.name).cast(field.dataType)
-        else:
-            col = F.lit(None).cast(field.dataType)
+        col = _parsed(field.name, field.dataType) if parse else F.col(field.name).cast(field.dataType)
         if nan_as_null and isinstance(field.dataType, T.DoubleType):
             col = F.nanvl(col, F.lit(None).cast("double"))
         cols.append(col.alias(field.name))
@@ -86,26 +103,30 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
              nan_as_null: bool = True) -> DataFrame:
-    """Read a headed CSV.
+    """Read a headed CSV, a file or a folder of part files.
 
-    With a schema, every field is read as a string and cast by header name,
-    because a positional CSV schema silently swaps reordered columns.
-    Without one, types are inferred.  Empty fields are missing values.
+    With a schema, every field is read as a string and turned into its type by
+    header name, because a positional CSV schema silently swaps reordered
+    columns.  Empty fields are missing values and no other text is; a field
+    that is no value of its type, such as a malformed date, is an error.
+    Without a schema, types are inferred.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
+    reader = spark.read.options(**CSV_OPTIONS, mode="FAILFAST")
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    raw = reader.csv(path)
-    return _bind(raw, schema, nan_as_null)
+    return _bind(reader.csv(path), schema, nan_as_null, parse=True)
 
 
 def csv_sink(df: DataFrame, path: str, index_by: list[str] | None = None) -> None:
-    """Overwrite a headed CSV, optionally led by a gap-free ``index`` column."""
+    """Overwrite a headed CSV, optionally led by a gap-free ``index`` column; ``csv_scan`` reads the same values back.
+
+    Null and empty text both become an empty field.
+    """
     if index_by:
         from shelfcast.operators.ordering import row_index
         df = row_index(df, index_by, name="index")
         df = df.select("index", *[c for c in df.columns if c != "index"])
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=CSV_ROWS).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
