@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import date_part_columns, normalize_label
-from shelfcast.operators.common import sized_broadcast
 from shelfcast.operators.fill import interpolate_time
 from shelfcast.operators.outliers import cap_in_span, replace_with_median
 
@@ -43,11 +42,12 @@ def interpolate_shared(df: DataFrame, col: str, time: str = "date") -> DataFrame
     """Interpolate a per-date value on a table where dates repeat.
 
     The table is reduced to one row per date, interpolated there (a
-    calendar-sized window) and joined back by date.
+    calendar-sized window) and joined back by date.  That table has a row for
+    each day, so it is always small enough to broadcast.
     """
     per_date = df.groupBy(time).agg(F.max(col).alias(col))
     filled = interpolate_time(per_date, col, time)
-    return df.drop(col).join(sized_broadcast(filled), time, "left")
+    return df.drop(col).join(F.broadcast(filled), time, "left")
 
 
 def label_split(df: DataFrame, cutoff: str, date: str = "date") -> DataFrame:

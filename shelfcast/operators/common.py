@@ -1,13 +1,14 @@
-"""Small building blocks shared by the operators: de-duplication and size-checked broadcasts."""
+"""Small building blocks shared by the operators: de-duplication and measured broadcasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension or lookup table may have to be broadcast.
-# Beyond it, joins fall back to a shuffle join that adaptive execution plans.
-BROADCAST_MAX_ROWS = 2_000_000
+from shelfcast.session import shared_dir
+
+#: Largest join side, as text, that is broadcast after measuring it.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def dedupe_ids(df: DataFrame, key: str | list[str] = "id") -> DataFrame:
@@ -32,17 +33,14 @@ def distinct_copies(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, counting no further than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side is proven small; otherwise leave it to a shuffle join."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def small_side(df: DataFrame) -> DataFrame:
+    """A join side that was computed from the facts, such as one row per group, broadcast if it proves small.
 
-
-def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it only behind a row-count check."""
-    return df.join(sized_broadcast(lookup, max_rows), on, how)
+    It is computed once, to the checkpoint folder, and measured there; a larger
+    one is left to a shuffle join.  Sides read from small files need no
+    such step, since Spark knows their size.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.checkpoint()
+    size = kept.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(kept) if size <= BROADCAST_MAX_BYTES else kept

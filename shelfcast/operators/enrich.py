@@ -1,8 +1,8 @@
 """Enrichment of the sales facts: oil prices, holiday scopes and the merged table.
 
 The fact table is shuffled at most once (to drop repeated ids).  Stores, oil
-quotes and holiday flags are calendar- or store-sized and are broadcast behind
-a row-count check; transactions are broadcast only while they stay small.
+quotes, transactions and holiday flags come from files whose size Spark knows:
+it broadcasts the small ones and shuffles for the others.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.common import distinct_copies, sized_broadcast
+from shelfcast.operators.common import distinct_copies
 from shelfcast.operators.fill import backfill
 from shelfcast.sources.tables import Sources
 
@@ -112,19 +112,19 @@ def city_calendar(cal: DataFrame, fanout: bool = False) -> DataFrame:
 def join_stores(df: DataFrame, stores: DataFrame) -> DataFrame:
     """Add city, state, type and cluster by ``store_nbr``; unknown stores get nulls."""
     dim = stores.select("store_nbr", "city", "state", "type", "cluster")
-    return df.join(sized_broadcast(dim), "store_nbr", "left")
+    return df.join(dim, "store_nbr", "left")
 
 
 def join_oil(df: DataFrame, oil: DataFrame) -> DataFrame:
     """Add the back-filled oil price by date; dates without a quote stay null."""
     prices = oil_backfill(oil).select("date", F.col("price").alias("oil_price"))
-    return df.join(sized_broadcast(prices), "date", "left")
+    return df.join(prices, "date", "left")
 
 
 def join_transactions(df: DataFrame, tx: DataFrame) -> DataFrame:
     """Add the ticket count by (date, store_nbr); repeated rows count once."""
     counts = distinct_copies(tx.select("date", "store_nbr", "transactions"))
-    return df.join(sized_broadcast(counts), ["date", "store_nbr"], "left")
+    return df.join(counts, ["date", "store_nbr"], "left")
 
 
 def join_holidays(df: DataFrame, cal: DataFrame, fanout: bool = False) -> DataFrame:
@@ -134,9 +134,9 @@ def join_holidays(df: DataFrame, cal: DataFrame, fanout: bool = False) -> DataFr
     fact rows keep their count.  With ``fanout`` each fact row repeats once per
     combination of matching national, state and city entries.
     """
-    out = (df.join(sized_broadcast(national_calendar(cal, fanout)), "date", "left")
-             .join(sized_broadcast(state_calendar(cal, fanout)), ["date", "state"], "left")
-             .join(sized_broadcast(city_calendar(cal, fanout)), ["date", "city"], "left"))
+    out = (df.join(national_calendar(cal, fanout), "date", "left")
+             .join(state_calendar(cal, fanout), ["date", "state"], "left")
+             .join(city_calendar(cal, fanout), ["date", "city"], "left"))
     return out.fillna(False, subset=["national_holiday", "events", "state_holiday", "city_holiday"])
 
 

@@ -1,52 +1,55 @@
 """Global order without a single-task window: positions, first and last rows, blocked frames.
 
-An unpartitioned window would send every row to one task.  Instead rows are
-range-partitioned on the ordering columns into a fixed number of partitions,
-each partition numbers its rows locally, and a tiny table of per-partition
-counts (one row per partition) supplies the offsets.
+An unpartitioned window would send every row to one task.  Instead the values
+of the ordering columns cut the rows into ranges of bounded size, each range
+numbers its rows by itself, and a table of the ranges' counts supplies the
+offsets.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfcast.session import shared_dir
+from shelfcast.operators.common import small_side
 
 
 def _order_cols(order_by) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def row_index(df: DataFrame, order_by: list, name: str = "position",
-              partitions: int | None = None) -> DataFrame:
-    """Add a gap-free 0-based position in ``order_by`` order.
+#: Values of the last ordering column that share a range.
+RANGE = 1 << 16
+
 
-    The ordering must be total (ties broken by a unique column) for the
-    positions to be reproducible.  The partition count is fixed explicitly so
-    that adaptive execution does not coalesce the range partitions.
+def row_index(df: DataFrame, order_by: list[str], name: str = "position") -> DataFrame:
+    """Add a gap-free 0-based position in ``order_by`` order.
 
-    Range bounds come from a sample whose outcome depends on the columns the
-    scan reads, so the counting and the numbering must not each re-run the
-    exchange: each row's partition and local number are written once to the
-    session's checkpoint folder (a reliable checkpoint, which also cuts the
-    lineage) and both steps read that copy.
+    The ordering must be total for the positions to be reproducible, and its
+    last column a whole number or a date.  A range holds the rows that agree in
+    the other columns and in that one's ``RANGE``, so the number of tasks grows
+    with the data and a frequent first value spreads over many of them.  Only
+    the ordering columns are read to count the ranges.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = _order_cols(order_by)
-    tagged = (df.repartitionByRange(n, *cols)
-              .sortWithinPartitions(*cols)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-              .checkpoint(eager=True))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = tagged.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_part", "_local", "_offset")
+    *leading, last = order_by
+    kind = df.schema[last].dataType
+    if not isinstance(kind, (T.IntegralType, T.DateType)):
+        raise ValueError(f"the last ordering column, {last}, is neither a whole number nor a date")
+    number = F.unix_date(last) if isinstance(kind, T.DateType) else F.col(last)
+    ranged = df.withColumn("_range", F.struct(*leading, F.floor(number / RANGE).alias("_at")))
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    # The totals of the first column's values come first, so that no window holds all ranges.
+    first = F.col("_range").getField(leading[0] if leading else "_at")
+    before = lambda window: F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    totals = counts.groupBy(F.struct(first.alias("value")).alias("_first")).agg(F.sum("_n").alias("_n"))
+    totals = totals.select("_first", before(Window.orderBy("_first")).alias("_ahead"))
+    within = counts.withColumn("_first", F.struct(first.alias("value")))
+    within = within.withColumn("_before", before(Window.partitionBy("_first").orderBy("_range")))
+    offsets = within.join(totals, "_first").select("_range", (F.col("_ahead") + F.col("_before")).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(last)) - 1
+    return (ranged.withColumn("_local", local).join(small_side(offsets), "_range")
+                  .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).select(*df.columns, name))
 
 
 def head_rows(df: DataFrame, order_by: list, n: int = 5, rank: str = "rank") -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.common import sized_broadcast
+from shelfcast.operators.common import small_side
 from shelfcast.operators.quantiles import exact_quantiles
 
 
@@ -65,7 +65,7 @@ def box_stats(df: DataFrame, col: str, by: list[str], k: float = 1.5) -> DataFra
     """Quartiles, whiskers (extremes inside the fences) and outlier count per group.
 
     The per-group fences are a small table (one row per group) joined back
-    behind a size check; the whiskers then come from one more aggregate.
+    by broadcast if small; the whiskers then come from one more aggregate.
     """
     v = F.col(col).cast("double")
     stats = exact_quantiles(df, col, [0.25, 0.5, 0.75], by=by, out="_q")
@@ -73,7 +73,8 @@ def box_stats(df: DataFrame, col: str, by: list[str], k: float = 1.5) -> DataFra
                          F.col("_q")[2].alias("q3"))
     stats = (stats.withColumn("_lo", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1")))
                   .withColumn("_hi", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))))
-    joined = df.select(*by, v.alias("_v")).join(sized_broadcast(stats), by)
+    stats = small_side(stats)
+    joined = df.select(*by, v.alias("_v")).join(stats, by)
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     whiskers = joined.groupBy(*by).agg(
         F.min(F.when(inside, F.col("_v"))).alias("low_whisker"),
@@ -113,24 +114,18 @@ def cap_in_span(df: DataFrame, col: str, start, end, trigger: float, cap: float,
 
 
 def replace_with_median(df: DataFrame, col: str, on_date, trigger: float, keys: list[str],
-                        start, end, date: str = "date", out_median: str | None = None) -> DataFrame:
+                        start, end, date: str = "date") -> DataFrame:
     """Replace values above ``trigger`` on ``on_date`` with their own series' median over ``[start, end]``.
 
-    Only the series that actually spike are looked up, so the medians form a
-    tiny table that is joined back by broadcast; the spike itself counts in
-    the median.
+    Only the spiked rows are joined with medians, and only those of spiked
+    series are computed; all other rows pass through without a join.  The
+    spike itself counts in the median.
     """
-    d = F.col(date)
-    v = F.col(col)
-    hit = (d == F.lit(on_date).cast("date")) & (v > F.lit(trigger))
-    spiked = df.filter(hit).select(*keys).distinct()
+    d, v = F.col(date), F.col(col)
+    hit = F.coalesce((d == F.lit(on_date).cast("date")) & (v > F.lit(trigger)), F.lit(False))
+    spiked = df.filter(hit)
     medians = (df.filter(d.between(F.lit(start).cast("date"), F.lit(end).cast("date")) & v.isNotNull())
-                 .join(sized_broadcast(spiked), keys, "left_semi")
+                 .join(spiked.select(*keys).distinct(), keys, "left_semi")
                  .groupBy(*keys).agg(F.median(v).alias("_median")))
-    cols = df.columns
-    joined = df.join(sized_broadcast(medians), keys, "left")
-    replaced = joined.withColumn(col, F.when(hit, F.col("_median")).otherwise(v))
-    if out_median:
-        replaced = replaced.withColumnRenamed("_median", out_median)
-        return replaced.select(*cols, out_median)
-    return replaced.select(*cols)
+    replaced = spiked.join(medians, keys, "left").withColumn(col, F.col("_median")).select(*df.columns)
+    return df.filter(~hit).unionByName(replaced)

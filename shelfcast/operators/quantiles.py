@@ -3,99 +3,57 @@
 ``F.percentile`` keeps every distinct value of a group in one aggregation
 buffer, so a large group (or the whole table, for global quartiles) lands in
 one task.  Here the values are first counted per (group, value), which a
-map-side partial aggregate collapses, then range-partitioned on
-(group, value) so that a large group spreads over many partitions.  Each
-partition keeps a running count per group in sorted order; a small table of
-per-partition group totals gives each partition's offset.  Every distinct
-value then knows its rank interval, and only the values at the two order
-statistics around each quantile are kept and interpolated, which matches
-``percentile`` / ``quantile_cont``: with ``h = q (n - 1)``, the result is
+map-side partial aggregate collapses, and the counts are summed in buckets
+that follow the order of the values.  Running sums over the buckets, a short
+table, show which of them hold the ranks looked for.  Only the values in those
+are sorted, and the two order statistics around each quantile are interpolated
+as ``percentile`` / ``quantile_cont`` do: with ``h = q (n - 1)``, the result is
 ``x[floor(h)] + (h - floor(h)) (x[ceil(h)] - x[floor(h)])``.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfcast.operators.common import sized_broadcast
-from shelfcast.session import shared_dir, ship_package
+#: Buckets for each unit of the logarithm; one holds values that differ by a thousandth.
+BUCKETS = 1024
 
 
-def _running_counts(batches, by: list[str]):
-    """Running count per group down one sorted partition, carried across Arrow batches."""
-    last_key, carry = None, 0
-    for pdf in batches:
-        if pdf.empty:
-            yield pdf.assign(_cum=pd.Series(dtype="int64"))
-            continue
-        if by:
-            parts = [pdf[c].astype(object).where(pdf[c].notna(), None) for c in by]
-            key = pd.Series(list(zip(*parts)), index=pdf.index)
-        else:
-            key = pd.Series([()] * len(pdf), index=pdf.index)
-        group = (key != key.shift()).cumsum()
-        cum = pdf["_c"].astype("int64").groupby(group).cumsum()
-        if last_key is not None and key.iloc[0] == last_key:
-            cum = cum.where(group != 1, cum + carry)
-        last_key, carry = key.iloc[-1], int(cum.iloc[-1])
-        yield pdf.assign(_cum=cum.astype("int64"))
+def _bucket(value: Column) -> Column:
+    """A number that never falls as ``value`` rises, in the order that Spark gives doubles (NaN last)."""
+    size = F.least(F.log1p(F.abs(value)), F.lit(800.0))
+    return F.when(F.isnan(value), F.lit(801 * BUCKETS).cast("long")).otherwise(F.floor(F.signum(value) * size * BUCKETS))
 
 
 def exact_quantiles(df: DataFrame, col: str, qs: list[float], by: list[str] | None = None,
-                    out: str = "quantiles", partitions: int | None = None) -> DataFrame:
+                    out: str = "quantiles") -> DataFrame:
     """One row per group (or one row) with ``n`` and the array of exact quantiles of ``col``.
 
     Nulls are ignored; a group without values gets no row (a global call on
     an empty input gives one row with ``n = 0`` and null quantiles).
     """
     by = list(by or [])
-    spark = df.sparkSession
-    shared_dir(spark)
-    ship_package(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    v = F.col(col).cast("double")
-    counted = (df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
-                 .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    order = [*by, "_v"]
-    ranged = (counted.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-                     .withColumn("_part", F.spark_partition_id()))
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_cum", T.LongType())])
-    # Range bounds come from a sample, so the running counts are written once
-    # and every later step reads the same partitions.
-    tagged = ranged.mapInPandas(lambda it: _running_counts(it, by), schema).checkpoint(eager=True)
-
-    g = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
-    tagged = tagged.withColumn("_g", g)
-    totals = tagged.groupBy("_part", "_g").agg(F.max("_cum").alias("_tot"))
-    before = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0)))
-                     .withColumn("_n", F.sum("_tot").over(Window.partitionBy("_g")))
-                     .select("_part", "_g", "_off", "_n"))
-    ranked = tagged.join(sized_broadcast(offsets), ["_part", "_g"])
-    end = F.col("_off") + F.col("_cum")
-    start = end - F.col("_c")
-    ranked = ranked.withColumn("_start", start).withColumn("_end", end)
-
-    picks, near = [], []
-    for i, q in enumerate(qs):
-        h = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
-        lo, hi = F.floor(h), F.ceil(h)
-        has_lo = (F.col("_start") <= lo) & (lo < F.col("_end"))
-        has_hi = (F.col("_start") <= hi) & (hi < F.col("_end"))
-        near.append(has_lo | has_hi)
-        picks += [F.max(F.when(has_lo, F.col("_v"))).alias(f"_lo{i}"),
-                  F.max(F.when(has_hi, F.col("_v"))).alias(f"_hi{i}"),
-                  F.first(h - lo).alias(f"_f{i}")]
-    keep = near[0]
-    for cond in near[1:]:
-        keep = keep | cond
-    chosen = ranked.filter(keep).groupBy("_g").agg(F.first("_n").alias("n"), *picks)
-    values = [F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")) for i in range(len(qs))]
-    result = chosen.select(*[F.col("_g")[c].alias(c) for c in by], F.col("n").cast("long").alias("n"),
-                           F.array(*values).alias(out))
+    group = F.struct(*by) if by else F.struct(F.lit(0))
+    counted = (df.select(group.alias("_g"), F.col(col).cast("double").alias("_v")).filter("_v is not null")
+                 .groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", _bucket(F.col("_v"))))
+    whole = Window.partitionBy("_g")
+    running = whole.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = counted.groupBy("_g", "_b").agg(F.sum("_c").alias("_held")).select(
+        "_g", "_b", "_held", (F.sum("_held").over(running) - F.col("_held")).alias("_before"), F.sum("_held").over(whole).alias("_n"))
+    h = [F.lit(float(q)) * (F.col("_n") - 1).cast("double") for q in qs]
+    ranks = F.array(*[rank(at) for at in h for rank in (F.floor, F.ceil)])
+    holds = F.exists(ranks, lambda rank: (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_held")))
+
+    inside = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("_before") + F.sum("_c").over(inside)
+    placed = counted.join(buckets.filter(holds).drop("_held"), ["_g", "_b"]).withColumn("_end", end)
+    at_rank = lambda rank: F.max(F.when((rank >= F.col("_end") - F.col("_c")) & (rank < F.col("_end")), F.col("_v")))
+    picks = [pick for i, at in enumerate(h) for pick in (
+        at_rank(F.floor(at)).alias(f"_lo{i}"), at_rank(F.ceil(at)).alias(f"_hi{i}"), F.first(at - F.floor(at)).alias(f"_part{i}"))]
+    chosen = placed.groupBy("_g").agg(F.first("_n").alias("n"), *picks)
+    values = [F.col(f"_lo{i}") + F.col(f"_part{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")) for i in range(len(qs))]
+    result = chosen.select(*[F.col("_g")[name].alias(name) for name in by], F.col("n").cast("long").alias("n"), F.array(*values).alias(out))
     if by:
         return result
     nulls = F.array(*[F.lit(None).cast("double") for _ in qs])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import log1p_defined, normalize_label
 from shelfcast.operators import outliers as O
-from shelfcast.operators.common import sized_broadcast
+from shelfcast.operators.common import small_side
 from shelfcast.operators.stats import histogram, kernel_density as kde_op
 from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL, cleaned_table
 from shelfcast.plans.totals import SPRING_2016, _period, history, totals_by_cluster, totals_by_store
@@ -34,8 +34,8 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_fences_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, fences and the count above the upper fence, per family."""
     rows = _families(history(spark, data_dir)).filter(F.col("sales").isNotNull())
-    fences = O.iqr_fences(rows, "sales", by=["family"])
-    above = (rows.join(sized_broadcast(fences.select("family", "upper")), "family")
+    fences = small_side(O.iqr_fences(rows, "sales", by=["family"]))
+    above = (rows.join(fences.select("family", "upper"), "family")
                  .groupBy("family").agg(F.count_if(F.col("sales") > F.col("upper")).alias("above")))
     return fences.join(above, "family").select("family", "n", "q1", "q3", "lower", "upper", "above")
 

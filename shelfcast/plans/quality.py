@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.common import join_lookup
 from shelfcast.plans.stages import run_key
 from shelfcast.session import output_path
 from shelfcast.sources.tables import load_sources, write_table
@@ -18,14 +17,14 @@ def quarantine_reasons(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """One row per id with its copy count and the flags of every reason that applies.
 
     One aggregation by id (copies are exact, so any copy's values stand for
-    the id) and one size-checked broadcast lookup of the store table.
+    the id) and one lookup in the store table.
     """
     known = stores.select("store_nbr", F.lit(True).alias("_known")).distinct()
     per_id = sales.groupBy("id").agg(
         F.count(F.lit(1)).alias("copies"), F.first("sales").alias("sales"),
         F.first("onpromotion").alias("onpromotion"), F.first("store_nbr").alias("store_nbr"),
         F.first("date").alias("date"), F.first("family").alias("family"))
-    flagged = join_lookup(per_id, known, "store_nbr", "left")
+    flagged = per_id.join(known, "store_nbr", "left")
     s = F.col("sales")
     checks = {
         "repeated": F.col("copies") > 1,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import normalize_label
 from shelfcast.operators import aggregates as A
-from shelfcast.operators.common import dedupe_ids, sized_broadcast
+from shelfcast.operators.common import dedupe_ids
 from shelfcast.operators.enrich import holiday_scopes as scopes_op
 from shelfcast.operators.enrich import oil_backfill as backfill_op
 from shelfcast.operators.enrich import union_facts
@@ -38,7 +38,7 @@ def oil_interpolate_on_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oil price for every sales and horizon date: back-filled quotes, then the remaining days interpolated."""
     src = load_sources(spark, data_dir)
     dates = src.sales_history.select("date").union(src.sales_horizon.select("date")).distinct()
-    quoted = dates.join(sized_broadcast(backfill_op(src.oil_prices)), "date", "left")
+    quoted = dates.join(backfill_op(src.oil_prices), "date", "left")
     return interpolate_time(quoted, "price", "date").select("date", "price")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import normalize_label
 from shelfcast.operators import aggregates as A
-from shelfcast.operators.common import distinct_copies, join_lookup
+from shelfcast.operators.common import distinct_copies
 from shelfcast.operators.enrich import union_facts
 from shelfcast.sources.tables import load_sources
 
@@ -35,7 +35,7 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_with_stores(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
     src = load_sources(spark, data_dir)
     stores = src.store_info.select("store_nbr", "city", "type", "cluster")
-    return join_lookup(distinct_copies(src.sales_history.select(*HISTORY_COLUMNS)), stores, "store_nbr", how)
+    return distinct_copies(src.sales_history.select(*HISTORY_COLUMNS)).join(stores, "store_nbr", how)
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,10 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators.enrich import merge_sources
 from shelfcast.operators.fill import backfill, forward_fill, interpolate_time
 from shelfcast.operators.ordering import blocked_trailing_mean, head_rows, row_index, tail_rows
 from shelfcast.operators.profile import approx_distinct
@@ -23,6 +25,7 @@ from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.operators.splits import split_holdout, split_ordered
 from shelfcast.operators.timeseries import missing_days
 from shelfcast.operators.windows import scoring_windows, sequence_windows
+from shelfcast.sources.tables import load_sources
 
 DAY0 = dt.date(2020, 1, 1)
 
@@ -201,3 +204,26 @@ def test_distinct_estimates_are_exact_for_small_columns_of_every_type(spark):
     found = {row["column"]: row["approx_distinct"] for row in approx_distinct(df).collect()}
     assert (found["day"], found["name"], found["value"], found["none"]) == (90, 2, 2, 0)
     assert abs(found["id"] - 30_000) < 1_500
+
+
+def test_positions_hold_where_one_date_has_many_ranges(spark):
+    rows = [(i * 1000, _day(0)) for i in range(1500)] + [(i, _day(1)) for i in range(20)] + [(7, None)]
+    df = spark.createDataFrame(rows, "id long, date date")
+    got = row_index(df, ["date", "id"], name="pos")
+    ordered = got.orderBy("pos").collect()
+    assert [(row.id, row.date) for row in ordered] == sorted(rows, key=lambda row: (row[1] is not None, row[1] or _day(0), row[0]))
+    assert [row.pos for row in ordered] == list(range(len(rows)))
+    with pytest.raises(ValueError, match="neither a whole number nor a date"):
+        row_index(df.withColumn("name", F.lit("a")), ["id", "name"])
+
+
+def test_quantiles_and_merges_need_no_python_and_no_count_jobs(spark, small_dir):
+    quantiles = exact_quantiles(spark.range(100).selectExpr("id % 3 g", "double(id) v"), "v", [0.5], by=["g"])
+    assert "Python" not in quantiles._jdf.queryExecution().executedPlan().toString()
+    sources = load_sources(spark, small_dir)
+    spark.sparkContext.setJobGroup("planning", "building the merge")
+    try:
+        merge_sources(sources)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
