@@ -35,4 +35,6 @@ def components(edges: DataFrame) -> DataFrame:
         step += 1
     if labels is None:
         return live.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    return labels.join(labels.groupBy("into").agg(F.min("id").alias("component")), "into").select("id", "component")
+    # Written, so that Spark can split the rows of a giant component.
+    least = written(labels.groupBy("into").agg(F.min("id").alias("component")), "components")
+    return labels.join(least, "into").select("id", "component")

@@ -2,12 +2,19 @@
 
 Texts with the same n-gram set form a class, which is compared once.  Each
 class gets MinHash values in bands; classes that agree in a whole band are
-candidates.  ``bands_for`` chooses the number of bands for a target recall.
-Candidates are not listed as pairs: a band's classes are tied to the least of
-them, and the connected groups that result are compared inside, every pair on
-full n-gram sets.  Groups beyond ``BLOCK`` classes are dealt into blocks and
-compared block by block, so that no task holds a whole group.  A comparison
-returns numbers of links and a spanning forest, never all pairs.
+candidates.  ``banding`` chooses the numbers of bands and of values in a band for
+a target recall.  Candidates are not listed as pairs.  A band's classes are tied
+to the least of them, which gives connected groups, and every group is compared
+in the way that sends fewer n-gram sets: as a whole, which suits many copies of
+a text, or band by band, which suits long chains of chance matches.  Then a pair
+counts in the first band that it shares.  Either way every candidate pair is
+compared on full n-gram sets.  What exceeds ``BLOCK`` classes is dealt into
+blocks and compared block by block, so that no task holds a whole group.  A
+comparison returns numbers of links and a spanning forest, never all pairs.
+
+Only texts that may be candidates are shuffled: bitmaps of hashed ids filter the
+scan.  They are broadcast up to ``FILTER_BYTES``; a larger filter is left out,
+which costs time and no result.
 
 Defined cases: a text of fewer words than an n-gram has one n-gram, all its
 words; a null text or one without words links with nothing; repeated rows are
@@ -19,6 +26,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +44,28 @@ NGRAM = 5
 SIMILARITY = 0.8
 #: Share of the pairs at exactly the similarity bound that must meet in a band.
 RECALL = 0.9999
-ROWS = 7
+#: Share of the pairs at half that similarity that may meet as well, and cost a comparison.
+CHANCE = 0.1
+#: Largest filter of candidates' ids, and its bits for each of them.
+FILTER_BYTES, FILTER_BITS = 64 << 20, 16
+#: Bits of one bitmap.
+BITMAP = 1 << 15
 #: Classes of a group that are held in one task, twice that for a pair of blocks.
 BLOCK = 256
 #: Columns of the n-gram matrix that are multiplied at a time.
 COLUMNS = 1 << 14
 
 
-def bands_for(similarity: float = SIMILARITY, rows: int = ROWS, recall: float = RECALL) -> int:
-    """Bands of ``rows`` MinHash values that a pair of this similarity meets in with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
+def banding(similarity: float = SIMILARITY, recall: float = RECALL, chance: float = CHANCE) -> tuple[int, int]:
+    """The least numbers of bands, and of MinHash values in each, that meet both shares.
+
+    A pair of this similarity meets in a band with probability ``recall`` at
+    least, one of half the similarity with ``chance`` at most.
+    """
+    for rows in count(1):
+        bands = math.ceil(math.log(1 - recall) / math.log1p(-similarity ** rows)) if similarity < 1 else 1
+        if 1 - (1 - (similarity / 2) ** rows) ** bands <= chance:
+            return bands, rows
 
 
 def ngram_sets(texts: pa.Array, size: int = NGRAM) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +88,7 @@ def class_keys(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(grams[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], np.uint64).view(np.int64)
 
 
-def band_keys(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int = ROWS) -> np.ndarray:
+def band_keys(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """A key for each text with n-grams and each band, equal where all MinHash values of the band are."""
     seeds = np.random.default_rng(20).integers(1, 1 << 32, (bands * rows, 2), np.uint32) | np.uint32(1)
     folded = (grams ^ (grams >> np.uint64(32))).astype(np.uint32)
@@ -113,12 +133,18 @@ def _compare(similarity: float):
         current = None
 
         def compared() -> pa.RecordBatch:
-            keys, copies = np.array(list(held)), np.array([row[1] for row in held.values()])
-            blocks = np.array([row[0] for row in held.values()])
-            if current[1] != current[2] and blocks.min() == blocks.max():
+            unit, whole, x, y = current
+            keys, (blocks, copies, grams, bands) = np.array(list(held)), zip(*held.values())
+            blocks, copies = np.array(blocks), np.array(copies)
+            if x != y and blocks.min() == blocks.max():
                 left = right = np.zeros(0, int)
             else:
-                left, right = _similar([np.frombuffer(row[2], np.uint64) for row in held.values()], blocks, similarity)
+                left, right = _similar([np.frombuffer(own, np.uint64) for own in grams], blocks, similarity)
+            if not whole and len(left):
+                keyed = np.array(bands)
+                first = (keyed[left] == keyed[right]).argmax(1)
+                here = keyed[left, first] == unit
+                left, right = left[here], right[here]
             links = np.bincount(left, copies[right], len(keys)) + np.bincount(right, copies[left], len(keys))
             found = np.flatnonzero(links)
             return pa.RecordBatch.from_arrays(
@@ -126,19 +152,53 @@ def _compare(similarity: float):
                  pa.array(keys[spanning(len(keys), left, right)[found]])], ["class", "links", "near"])
 
         for batch in batches:
-            for group, x, y, block, key, copies, grams in zip(*(batch[name].to_pylist() for name in (
-                    "group", "x", "y", "block", "class", "copies", "grams"))):
-                if (group, x, y) != current:
+            for *place, block, key, copies, grams, bands in zip(*(batch[name].to_pylist() for name in (
+                    "unit", "whole", "x", "y", "block", "class", "copies", "grams", "bands"))):
+                if place != current:
                     if held:
                         yield compared()
-                    held, current = {}, (group, x, y)
-                held[key] = (block, copies, grams)
+                    held, current = {}, place
+                held[key] = (block, copies, grams, bands)
         if held:
             yield compared()
 
     return run
 
 
+def _may_be_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``class_id`` is among ``ids``, and a few more; all rows if the filter were too large."""
+    bitmaps = math.ceil(max(ids.count(), 1) * FILTER_BITS / BITMAP)
+    if bitmaps * BITMAP > FILTER_BYTES * 8:
+        return docs
+    place = F.pmod(F.xxhash64("class_id"), F.lit(bitmaps * BITMAP))
+    held = ids.select(F.floor(place / BITMAP).alias("bitmap"), (place % BITMAP).alias("at")).groupBy("bitmap").agg(
+        F.bitmap_construct_agg("at").alias("bits"))
+    at = (place % BITMAP).cast("int")
+    byte = F.conv(F.hex(F.substring(F.col("bits"), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.withColumn("bitmap", F.floor(place / BITMAP)).join(F.broadcast(held), "bitmap")
+    return found.filter(F.floor(byte / F.pow(F.lit(2), at % 8)).cast("int") % 2 == 1).select(docs.columns)
+
+
+def _places(banded: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each candidate ``class`` the units in which it is compared: its group, or each band that it shares.
+
+    ``banded`` has the classes of every shared ``band``, ``groups`` the ``group``
+    of each class.  A unit has a number of ``blocks``, and the class its ``block``.
+    """
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    own_block = F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block")
+    sets_sent = F.col("classes") * F.col("blocks")
+    inside = banded.join(groups, "class")
+    bands = written(inside.groupBy("group", "band").agg(F.count("*").alias("classes"), blocks), "band-sizes")
+    sizes = groups.groupBy("group").agg(F.count("*").alias("classes"), blocks)
+    by_band = bands.groupBy("group").agg(F.sum(sets_sent).alias("by_band"))
+    ways = written(sizes.join(by_band, "group").select("group", "blocks", (sets_sent <= F.col("by_band")).alias("whole")), "group-ways")
+    whole = groups.join(ways.filter("whole"), "group").select("class", F.col("group").alias("unit"), F.lit(True).alias("whole"), "blocks", own_block)
+    chained = bands.join(ways.filter("not whole").select("group"), "group", "left_semi").select("band", "blocks")
+    split = banded.join(chained, "band").select("class", F.col("band").alias("unit"), F.lit(False).alias("whole"), "blocks", own_block)
+    return whole.union(split).groupBy("class").agg(F.collect_list(F.struct("unit", "whole", "blocks", "block")).alias("places"))
+
+
 def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = NGRAM) -> DataFrame:
     """``doc_id``, ``class_id``, ``n_links`` and ``component_id`` for each of ``docs`` (``doc_id``, ``text``).
 
@@ -148,7 +208,7 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = NG
     for a text without words, and ``text_key`` a hash of the text.
     """
     ship_package(docs.sparkSession)
-    bands = bands_for(similarity)
+    bands, values = banding(similarity)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -156,7 +216,7 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = NG
             full = np.diff(bounds) > 0
             keys, some = class_keys(grams, bounds), np.concatenate([bounds[:-1][full], bounds[-1:]])
             signatures = pa.FixedSizeListArray.from_arrays(
-                pa.array(band_keys(grams, some, bands).reshape(-1)), bands).cast(pa.list_(pa.int64()))
+                pa.array(band_keys(grams, some, bands, values).reshape(-1)), bands).cast(pa.list_(pa.int64()))
             at = pa.array(np.cumsum(full) - 1, mask=~full)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(keys, mask=~full), signatures.take(at)],
                                              ["doc_id", "text_key", "class", "bands"])
@@ -166,14 +226,14 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = NG
     classes = written(rows.filter("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")), "classes")
     banded = classes.select("class", F.explode("bands").alias("band"))
-    # Written tables on both sides of a join let Spark split the rows of a frequent band over tasks.
+    # Written tables on both sides of a join let Spark split the rows of a frequent key over tasks.
     meeting = written(banded.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"))
                       .filter("least < most").select("band", "least"), "shared-bands")
-    groups = components(banded.join(meeting, "band").select(F.col("class").alias("a"), F.col("least").alias("b")).distinct())
-    groups = groups.select(F.col("id").alias("class"), F.col("component").alias("group"))
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = written(groups.join(sizes, "group").join(classes.drop("bands"), "class")
-                      .withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int")), "members")
+    banded = written(banded.join(meeting, "band"), "banded")
+    groups = components(banded.select(F.col("class").alias("a"), F.col("least").alias("b")).distinct())
+    groups = written(groups.select(F.col("id").alias("class"), F.col("component").alias("group")), "groups")
+    members = written(_places(banded.select("class", "band"), groups).join(classes, "class").withColumn(
+        "bands", F.when(F.exists("places", lambda place: ~place["whole"]), F.col("bands"))), "members")
 
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -181,23 +241,26 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = NG
             own = np.flatnonzero(class_keys(grams, bounds) == batch["class"].to_numpy())
             sets = [grams[bounds[i]:bounds[i + 1]].tobytes() for i in own]
             yield pa.RecordBatch.from_arrays([*batch.drop_columns(["text"]).take(pa.array(own)).columns, pa.array(sets, pa.binary())],
-                                             ["group", "blocks", "block", "class", "copies", "grams"])
+                                             ["class", "copies", "bands", "places", "grams"])
 
-    texts = docs.select(F.col("doc_id").alias("class_id"), "text").filter("text is not null")
+    texts = _may_be_among(docs.select(F.col("doc_id").alias("class_id"), "text").filter("text is not null"), members.select("class_id"))
     sets = (texts.join(members, texts.class_id.eqNullSafe(members.class_id))
-            .select("group", "blocks", "block", "class", "copies", "text")
-            .mapInArrow(grams_of, "group long, blocks int, block int, class long, copies long, grams binary"))
-    tiles = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "group", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
-        "block", "class", "copies", "grams")
-    links = written(tiles.repartition("group", "x", "y").sortWithinPartitions("group", "x", "y")
+            .select("class", "copies", "bands", "places", "text")
+            .mapInArrow(grams_of, "class long, copies long, bands array<long>, "
+                                  "places array<struct<unit: long, whole: boolean, blocks: int, block: int>>, grams binary"))
+    placed = sets.select("class", "copies", "grams", "bands", F.inline("places"))
+    tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "unit", "whole", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
+        "block", "class", "copies", "grams", F.when(~F.col("whole"), F.col("bands")).alias("bands"))
+    order = ["unit", "whole", "x", "y"]
+    links = written(tiles.repartition(*order).sortWithinPartitions(*order)
                     .mapInArrow(_compare(similarity), "class long, links long, near long"), "links")
     joined = components(links.select(F.col("class").alias("a"), F.col("near").alias("b")))
     totals = links.groupBy("class").agg(F.sum("links").alias("links"))
-    linked = (classes.drop("bands").join(totals, "class", "left")
-              .join(joined.withColumnsRenamed({"id": "class", "component": "group"}), "class", "left")
-              .withColumn("group", F.coalesce("group", "class")))
-    least = linked.groupBy("group").agg(F.min("class_id").alias("component_id"))
+    linked = written(classes.drop("bands").join(totals, "class", "left")
+                     .join(joined.withColumnsRenamed({"id": "class", "component": "group"}), "class", "left")
+                     .withColumn("group", F.coalesce("group", "class")), "linked")
+    least = written(linked.groupBy("group").agg(F.min("class_id").alias("component_id")), "least")
     result = linked.join(least, "group").select(
         "class", "class_id", "group", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return rows.select("doc_id", "text_key", "class").join(result, "class", "left").select(

@@ -5,12 +5,14 @@ All texts are made up for the tests, credentials included.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm import (jaccard_join, line_dedup, merge_dropout, packing, quality_rules, secret_scan, substring_dedup,
                            token_planes)
@@ -117,6 +119,31 @@ def test_groups_larger_than_a_block_keep_all_links(spark, monkeypatch):
     assert {(row.n_links, row.component_id) for row in found} == {(18, 0)}
 
 
+def test_chains_are_compared_band_by_band(spark, monkeypatch):
+    """Each text is similar to the next one only, so a whole chain is a group with few links."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 2)
+    base = _prose(8, 2700)
+    texts = [" ".join(base[i * 20:i * 20 + 300]) for i in range(120)]
+    ways = []
+    monkeypatch.setattr(jaccard_join, "_places", lambda *tables, places=jaccard_join._places: ways.append(places(*tables)) or ways[0])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: (row.n_links, row.component_id) for row in jaccard_join.join_similar(rows).collect()}
+    assert found == {i: (1 if i in (0, 119) else 2, 0) for i in range(120)}
+    assert not ways[0].select(F.inline("places")).filter("not whole").isEmpty()
+
+
+def test_banding_meets_its_shares():
+    bands, rows = jaccard_join.banding(0.8, 0.9999, 0.1)
+    assert 1 - (1 - 0.8 ** rows) ** bands >= 0.9999 and 1 - (1 - 0.4 ** rows) ** bands <= 0.1
+    assert 1 - (1 - 0.4 ** (rows - 1)) ** math.ceil(math.log(1e-4) / math.log1p(-0.8 ** (rows - 1))) > 0.1
+
+
+def test_without_a_filter_of_candidates_the_result_is_the_same(docs, monkeypatch):
+    filtered = Counter(map(tuple, jaccard_join.join_similar(docs).collect()))
+    monkeypatch.setattr(jaccard_join, "FILTER_BYTES", 0)
+    assert Counter(map(tuple, jaccard_join.join_similar(docs).collect())) == filtered
+
+
 def test_later_runs_of_lines_go(docs, empty):
     rows = line_dedup.cut_repeats(docs).select("row.*", "n_lines", "n_removed", "kept_text").toPandas()
     of = {row.doc_id: row for row in rows.itertuples(index=False) if row.doc_id == row.doc_id}
@@ -235,3 +262,34 @@ def test_every_occurrence_of_a_long_word_is_varied_by_itself():
     # Other routes can lead to the usual pieces too, so they are more frequent than texts without a skip.
     assert list(usual) == plain.model.encode("understanding") and len(forms) > 20
     assert 0.9 ** merges < count / 2000 < 0.9
+
+
+def test_pieces_equal_plain_merging_with_the_same_skips():
+    encoder = merge_dropout.MergeDropout(vocabulary_path("piece_bpe_32k.model"), 3, 0.2)
+    rank = {encoder.model.id_to_piece(i): -encoder.model.get_score(i) for i in range(encoder.model.vocab_size())
+            if not (encoder.model.is_byte(i) or encoder.model.is_control(i) or encoder.model.is_unknown(i))}
+
+    def merged(chunk, first, gaps):
+        parts, passed, left = [*chunk.replace(" ", merge_dropout.SPACE)], set(), first
+        while True:
+            # A pair is known by where it begins and ends, so a skipped one stays out until a neighbour merges.
+            ends = [0, *np.cumsum([len(part) for part in parts]).tolist()]
+            pairs = [(rank[a + b], ends[i], i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
+                     if a + b in rank and (ends[i], ends[i + 1], ends[i + 2]) not in passed]
+            if not pairs:
+                return parts
+            _, _, at = min(pairs)
+            if left:
+                left, parts[at:at + 2] = left - 1, [parts[at] + parts[at + 1]]
+            else:
+                passed.add(tuple(ends[at:at + 3]))
+                left = next(gaps)
+
+    for seed in range(40):
+        text = " ".join([*_prose(seed, 60), "understanding " * 3, "internationalisation" * 4])
+        chunks = merge_dropout.CHUNK.findall(" " + text)
+        firsts, gaps = encoder.gaps(text, len(chunks))
+        expected = []
+        for chunk, first in zip(chunks, firsts):
+            expected += merged(chunk, first, gaps)
+        assert encoder.model.id_to_piece(np.frombuffer(encoder.encode(text), "<u4").tolist()) == expected
