@@ -2,11 +2,12 @@
 
 Byte-pair merging joins the neighbouring pieces that make the best-ranked
 piece, best first.  Here each candidate merge is skipped with probability
-``dropout`` when its turn comes.  A keyed hash of the seed, the text and the
-place decides: it gives the number of candidates that are merged before the
-next one is skipped.  So every occurrence of a word has skips of its own.  The
-same text and seed always give the same pieces; another seed gives another
-segmentation, and all of them decode to the text.
+``dropout`` when its turn comes.  Numbers drawn with a keyed hash of the seed
+and the text decide: each says how many candidates are merged before the next
+one is skipped, and every word starts with one of its own.  So every occurrence
+of a word has skips of its own.  The same text and seed always give the same
+pieces; another seed gives another segmentation, and all of them decode to the
+text.
 
 White space begins a piece and never lies inside one behind other characters,
 so a text falls into chunks that are merged one after another: the spaces
@@ -23,16 +24,16 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import chain, repeat
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.texts import slices
+from shelfcast.llm.texts import slices, take_ragged
 from shelfcast.session import ship_package
 
 SPACE = "▁"
@@ -72,20 +73,22 @@ class MergeDropout:
         joined = any(re.search(r"[^\W\d_][.,]", piece) for piece in ids)
         self._chunks = (CHUNK if joined else CHUNK_OF_LETTERS).findall
         written = {i: piece.replace(SPACE, " ").encode() for piece, i in ids.items()}
-        self._written = written | {i: bytes([byte]) for i, byte in bytes_of.items()}
+        written |= {i: bytes([byte]) for i, byte in bytes_of.items()}
+        self._sizes = np.array([len(written.get(i, b"")) for i in range(size)])
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._written = np.frombuffer(b"".join(written.get(i, b"") for i in range(size)), np.uint8)
         self._codes = {piece: i.to_bytes(4, "little") for piece, i in ids.items()}
         self._bytes = {byte: i.to_bytes(4, "little") for i, byte in bytes_of.items()}
         self._known: dict[str | tuple, tuple[bytes, int]] = {}
 
-    def _gaps(self, text: str) -> Iterator[float]:
-        """Numbers of candidates that are merged before each skipped one."""
+    def gaps(self, text: str, chunks: int) -> tuple[list[float], Iterator[float]]:
+        """Numbers of candidates that are merged before a skipped one: the first of each chunk, and those to follow."""
         if self._dropout <= 0:
-            yield math.inf
-        key = xxhash.xxh3_64_intdigest(text, self._seed)
-        scale = 1 / math.log1p(-self._dropout) if self._dropout < 1 else 0.0
-        for turn in count():
-            drawn = (xxhash.xxh3_64_intdigest(turn.to_bytes(8, "little"), key) >> 11) + 1
-            yield int(math.log(drawn * 2.0 ** -53) * scale)
+            return [math.inf] * chunks, repeat(math.inf)
+        drawn = np.random.Generator(np.random.Philox(key=xxhash.xxh3_64_intdigest(text, self._seed)))
+        more = lambda size: (drawn.geometric(self._dropout, size) - 1).tolist()
+        ready = more(chunks + chunks // 2 + 8)
+        return ready[:chunks], chain(ready[chunks:], (gap for _ in repeat(None) for gap in more(256)))
 
     def _search(self, parts: list[str], skips: list[float], gaps: Iterator[float]) -> int:
         """Merge a short list of parts in place: the agenda is a plain list, searched for its best entry.
@@ -112,10 +115,10 @@ class MergeDropout:
             turn += 1
         return turn
 
-    def _agenda(self, parts: list[str], left: float, gaps: Iterator[float]) -> tuple[list[str], float]:
+    def _agenda(self, parts: list[str], left: float, gaps: Iterator[float]) -> list[str]:
         """Merge a list of any length: the agenda is a heap, and parts know their neighbours.
 
-        ``left`` candidates are merged before the next skip; returns the parts and what is left then.
+        ``left`` candidates are merged before the first skip.
         """
         rank = self._rank
         after, before = [*range(1, len(parts)), -1], list(range(-1, len(parts) - 1))
@@ -137,7 +140,7 @@ class MergeDropout:
             for one, other in ((before[first], first), (first, following)):
                 if min(one, other) >= 0 and (joined := parts[one] + parts[other]) in rank:
                     heapq.heappush(agenda, (rank[joined], one, joined))
-        return [part for part in parts if part], left
+        return [part for part in parts if part]
 
     def _coded(self, parts: list[str]) -> bytes:
         try:
@@ -150,34 +153,33 @@ class MergeDropout:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        known, coded, gaps = self._known.get, [], self._gaps(text)
-        left = next(gaps)
-        for chunk in self._chunks(" " + text):
+        known, coded, chunks = self._known.get, [], self._chunks(" " + text)
+        firsts, gaps = self.gaps(text, len(chunks))
+        for chunk, first in zip(chunks, firsts):
             found = known(chunk)
-            if found and left >= found[1]:
-                left -= found[1]
+            if found and first >= found[1]:
                 coded.append(found[0])
             elif len(chunk) > SHORT:
-                parts, left = self._agenda(_characters(chunk), left, gaps)
-                coded.append(self._coded(parts))
+                coded.append(self._coded(self._agenda(_characters(chunk), first, gaps)))
             else:
-                skips = [left]
+                skips = [first]
                 while found and skips[-1] < found[1]:
                     found = known((chunk, *skips))
                     skips.append(skips[-1] + 1 + next(gaps))
                 if not found:
                     parts = _characters(chunk)
                     turns = self._search(parts, skips, gaps)
+                    found = self._coded(parts), turns
                     if len(self._known) >= REMEMBERED:
                         self._known.clear()
-                    found = self._known[(chunk, *skips[:-1]) if len(skips) > 1 else chunk] = self._coded(parts), turns
-                left = skips[-1] - found[1]
+                    self._known[(chunk, *skips[:-1]) if len(skips) > 1 else chunk] = found
                 coded.append(found[0])
         return b"".join(coded)
 
     def decode(self, ids: bytes) -> str:
         """The text that ``ids`` came from."""
-        return b"".join(map(self._written.__getitem__, array("I", ids)))[1:].decode()
+        codes = np.frombuffer(ids, "<u4")
+        return take_ragged(self._written, self._starts, self._sizes, codes)[0].tobytes()[1:].decode()
 
 
 @lru_cache(maxsize=2)
