@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.llm.automata import Automaton
+from shelfcast.llm.staging import written
 from shelfcast.llm.texts import slices
 from shelfcast.session import ship_package
 
@@ -137,8 +138,9 @@ def examples(docs: DataFrame, most: int = EXAMPLES) -> tuple[list[str], list[str
     rows = (rows.groupBy("order", "value").agg(F.bool_or("credential").alias("credential"), F.sum("texts").alias("texts"))
             .filter(F.col("texts") >= MANY_TEXTS).persist())
     try:
-        first = lambda label: [row.value for row in rows.filter(F.col("credential") == label)
-                               .orderBy("order", "value").limit(most).collect()]
+        # Written first, so that the driver receives these rows only and not as many from every task.
+        first = lambda label: [row.value for row in sorted(written(rows.filter(F.col("credential") == label).select(
+            "order", "value").orderBy("order", "value").limit(most), "examples").collect())]
         return first(True), first(False)
     finally:
         rows.unpersist()

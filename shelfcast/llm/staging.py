@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.session import shared_dir
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: Bytes of files that a task reads.
+READ_BYTES = 16 << 20
+
+
+def dealt(index: DataFrame, size: Column, *order: str) -> DataFrame:
+    """The rows of a small ``index`` of large files, dealt to as many tasks as the bytes that they stand for need.
+
+    Without a number of its own, Spark would judge by the index and read all files in one task.
+    """
+    tasks = math.ceil((index.agg(F.sum(size)).first()[0] or 0) / READ_BYTES)
+    return index.repartitionByRange(max(tasks, 1), *order).sortWithinPartitions(*order)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.staging import file_system, new_folder, written
+from shelfcast.llm.staging import dealt, file_system, new_folder, written
 from shelfcast.llm.texts import slices
 from shelfcast.llm.tokens import word_tokenizer
 from shelfcast.session import ship_package
@@ -187,5 +187,5 @@ def read(manifest: DataFrame) -> DataFrame:
                         ["doc_id", "start", "n_tokens", "ids"])
                     start += int(ends[-1])
 
-    return (manifest.select("path", "start").repartition("path")
+    return (dealt(manifest, 4 * F.col("n_tokens"), "start").select("path", "start")
             .mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary"))

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.staging import file_system, new_folder, written
+from shelfcast.llm.staging import dealt, file_system, new_folder, written
 from shelfcast.llm.texts import slices
 from shelfcast.session import ship_package
 
@@ -157,8 +157,9 @@ def write(pages: DataFrame) -> DataFrame:
     folder = new_folder(spark, "warc")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     digest = F.sha1("html").alias("digest")
-    repeated = (pages.filter(F.octet_length("html") >= LEAST_REVISIT).groupBy(digest)
-                .agg(F.max("page_id").alias("response"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    # Written, so that Spark can split the rows of a very common page.
+    repeated = written(pages.filter(F.octet_length("html") >= LEAST_REVISIT).groupBy(digest)
+                       .agg(F.max("page_id").alias("response"), F.count("*").alias("n")).filter("n > 1").drop("n"), "repeated-pages")
     placed = (pages.withColumn("digest", F.sha1("html")).join(repeated, "digest", "left")
               .withColumn("refers_to", F.when(F.col("page_id") != F.col("response"), F.col("response"))))
 
@@ -215,6 +216,5 @@ def read(index: DataFrame) -> DataFrame:
         if reader:
             reader.close()
 
-    return (index.select("path", "frame", "offset", "length").repartition("path", "frame")
-            .sortWithinPartitions("path", "frame", "offset")
+    return (dealt(index.select("path", "frame", "offset", "length"), F.col("length"), "path", "frame", "offset")
             .mapInArrow(run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"))

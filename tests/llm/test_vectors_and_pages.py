@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from shelfcast.llm import embedding_dedup, warc_bundles
+from shelfcast.llm import embedding_dedup, staging, warc_bundles
 from shelfcast.llm.components import components
 
 
@@ -48,6 +49,13 @@ def test_archives_read_back(spark):
     assert warc_bundles.read(warc_bundles.write(pages.limit(0))).count() == 0
 
 
+def test_large_files_are_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(staging, "READ_BYTES", 1 << 20)
+    pages = spark.createDataFrame([(i, "u", f"{i}" * 200_000) for i in range(10, 40)], "page_id long, url string, html string")
+    found = warc_bundles.read(warc_bundles.write(pages)).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 30 and len({row.task for row in found}) > 5
+
+
 def test_bundles_are_plain_zstandard(tmp_path):
     import zstandard
 
