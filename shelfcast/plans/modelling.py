@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import log1p_defined
 from shelfcast.operators import features as FE
 from shelfcast.operators import windows as WI
+from shelfcast.operators.drift import feature_drift as drift_op
 from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL, cleaned_table, prepared_stages, train_rows
+from shelfcast.plans.series import SPLIT_ORDERED_SQL
 
 SERIES = ["store_nbr", "products"]
 ONE_HOT_COLUMNS = ["products", "city"]
@@ -54,6 +56,12 @@ def f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.f_scores(parted_rows(spark, data_dir).filter("part = 'train'"))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How differently each candidate feature is distributed after training than in it, horizon included."""
+    return drift_op(parted_rows(spark, data_dir), {name: FE.candidate(name) for name in FE.CANDIDATES},
+                    "train", ["validation", "test", "horizon"])
+
+
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates whose training F-test p-value is below 0.05."""
     return FE.select_features(f_scores(spark, data_dir))
@@ -145,3 +153,25 @@ BATCH_PROFILE_SQL = f"""
 SELECT (pos // 1024)::BIGINT AS batch, count(*) AS samples, 30 AS steps, 4 AS features FROM (
   SELECT row_number() OVER (ORDER BY store_nbr, products, date) - 1 AS pos FROM ({SEQUENCE_WINDOWS_SQL})) GROUP BY 1
 """
+FEATURE_DRIFT_SQL = f"""
+WITH c AS (SELECT c.*, coalesce(o.part, 'horizon') AS part FROM ({CLEAN_AND_SPLIT_SQL}) c LEFT JOIN ({SPLIT_ORDERED_SQL}) o USING (id)),
+v AS (FROM (
+  SELECT part, round(CASE WHEN promo > -1 THEN ln(1 + promo) END, 9) AS promo_log, round(oil_price, 9) AS oil_price,
+         holiday::INT::DOUBLE AS holiday, events::INT::DOUBLE AS events, store_nbr::DOUBLE AS store_nbr, year::DOUBLE AS year,
+         day::DOUBLE AS day, round(sin(2 * pi() * weekday / 7), 9) AS sin_weekday, round(cos(2 * pi() * weekday / 7), 9) AS cos_weekday,
+         round(sin(2 * pi() * (month - 1) / 12), 9) AS sin_month, round(cos(2 * pi() * (month - 1) / 12), 9) AS cos_month
+  FROM c) UNPIVOT INCLUDE NULLS (x FOR feature IN ({", ".join(FE.CANDIDATES)}))),
+points AS (SELECT DISTINCT feature, x FROM v WHERE x IS NOT NULL),
+parts AS (SELECT unnest(['train', 'validation', 'test', 'horizon']) AS part),
+counts AS (SELECT feature, part, x, count(*) AS m FROM v WHERE x IS NOT NULL GROUP BY ALL),
+shares AS (SELECT feature, part, x, sum(coalesce(m, 0)) OVER (PARTITION BY feature, part ORDER BY x)
+                  / nullif(sum(coalesce(m, 0)) OVER (PARTITION BY feature, part), 0) AS share
+           FROM points CROSS JOIN parts LEFT JOIN counts USING (feature, part, x)),
+apart AS (SELECT o.feature, o.part, max(abs(o.share - t.share)) AS distance FROM shares o
+          JOIN shares t ON t.feature = o.feature AND t.x = o.x AND t.part = 'train' WHERE o.part <> 'train' GROUP BY ALL),
+bounds AS (SELECT feature, min(x) AS low, max(x) AS high FROM v WHERE part = 'train' GROUP BY feature)
+SELECT v.feature, v.part, count(x) AS n, count(*) - count(x) AS nulls, any_value(distance) AS distance,
+       avg((x < low OR x > high)::INT) AS outside
+FROM v JOIN bounds USING (feature) LEFT JOIN apart ON apart.feature = v.feature AND apart.part = v.part
+WHERE v.part <> 'train' GROUP BY ALL
+"""

@@ -18,7 +18,7 @@ from shelfcast.operators.splits import split_ordered as ordered_op
 from shelfcast.operators.stats import pearson
 from shelfcast.operators.timeseries import trailing_means
 from shelfcast.plans.preparation import CLEAN_AND_SPLIT_SQL, MERGE_SOURCES_SQL, cleaned_table, merged_rows, train_rows
-from shelfcast.sources.tables import load_sources
+from shelfcast.sources.tables import Sources, load_sources
 
 DAILY_WINDOWS = [7, 30, 50, 100, 365]
 
@@ -36,7 +36,11 @@ def oil_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oil_interpolate_on_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oil price for every sales and horizon date: back-filled quotes, then the remaining days interpolated."""
-    src = load_sources(spark, data_dir)
+    return oil_by_fact_date(load_sources(spark, data_dir))
+
+
+def oil_by_fact_date(src: Sources) -> DataFrame:
+    """``date`` and ``price`` as the cleaned table holds them."""
     dates = src.sales_history.select("date").union(src.sales_horizon.select("date")).distinct()
     quoted = dates.join(backfill_op(src.oil_prices), "date", "left")
     return interpolate_time(quoted, "price", "date").select("date", "price")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.sources.tables import write_table
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,7 +26,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table folder was fully committed."""
-    fs, hpath = _fs_path(spark, path.rstrip("/") + "/_SUCCESS")
+    fs, hpath = fs_path(spark, path.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(hpath))
 
 
@@ -34,7 +34,7 @@ def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Sizes and modification times of every file under ``paths``, so a stage is never reused for changed inputs."""
     parts = []
     for path in paths:
-        fs, hpath = _fs_path(spark, path)
+        fs, hpath = fs_path(spark, path)
         if not fs.exists(hpath):
             parts.append(f"{path}:missing")
             continue
