@@ -1,16 +1,17 @@
-"""Removal of repeated runs of lines, by prefix doubling over line ids.
+"""Removal of repeated runs of lines, by a suffix order that is built through prefix doubling.
 
-Every line gets an id, and every position of a text a rank that stands for the
-lines from there on.  Ranks begin as the ids and are doubled: the rank of 2n
-lines joins the rank of the first n with that of the n behind them.  Positions
-of equal rank for n lines are exactly an interval of the corpus's suffix array
-whose common prefix has at least n lines.  Within an interval the first
-position stays, and the lines of every later one are deleted.
+All lines that are not blank are numbered through the corpus, in order of
+document.  The rank of a position for n lines is the first position from which
+the same n lines stand; equal ranks are an interval of the corpus's suffix
+array whose common prefix has at least n lines.  The rank for twice as many
+lines follows from the ranks of a position and of the one n lines on.  Only
+positions that share their rank go on, so the table shrinks with every doubling
+and the work ends with the longest repeated run.  The first position of every
+interval stays, and the lines of every later one are deleted.
 
 A run counts from ``MIN_WORDS`` words on, be it a single line, or from
 ``MIN_LINES`` lines on.  So a lone bracket stays, while repeated boilerplate
-and passages go.  Longer repeats are chains of such runs, so a deeper order
-would not change which lines repeat.
+and passages go.
 
 All of it is built from column expressions, aggregates and joins.  Intervals
 are counted before the shuffle, so a run that fills a third of the corpus
@@ -19,16 +20,16 @@ arrives as a few rows, and the join back to its copies can be split.
 Defined cases: blank lines neither count nor go; a null text stays null; rows
 that repeat an id and its text are one document and all stay alike; a copy
 that overlaps its own first occurrence stays; rows without an id come last, so
-that a document with an id keeps its lines; an empty table gives no rows; other
-columns of the input are carried along.
+that a document with an id keeps its lines; a very long text only adds
+positions; an empty table gives no rows; other columns of the input are carried
+along.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.staging import written
@@ -37,33 +38,64 @@ MIN_WORDS = 5
 MIN_LINES = 3
 WORD = r"[^\x20\x09-\x0D]"
 BLANKS = r"[\x20\x09-\x0D]+"
-
-
-def _joined(ranks: str, ahead: int) -> Column:
-    """Ranks of each position together with the rank ``ahead`` positions on."""
-    count = F.size(ranks) - ahead
-    return F.transform(F.slice(ranks, 1, F.greatest(count, F.lit(0))),
-                       lambda rank, i: F.xxhash64(rank, F.get(F.col(ranks), i + ahead)))
-
-
-def run_ranks(docs: DataFrame, lines: str, min_lines: int = MIN_LINES) -> DataFrame:
-    """``docs`` with ``ranks_1`` to ``ranks_<min_lines>``: for each position the rank of so many lines from there on."""
-    ranked = docs.withColumn("ranks_1", F.transform(lines, lambda line: F.xxhash64(line["text"])))
-    for width in range(2, min_lines + 1):
-        half = 1 << (width - 1).bit_length() - 1
-        ranked = ranked.withColumn(f"ranks_{width}", _joined(f"ranks_{half}", width - half))
-    return ranked
-
-
-def _runs(width: int, min_words: int, min_lines: int) -> Column:
-    """Runs of ``width`` lines that count.  One whose lines all count by themselves is left out, as they are found alone."""
-    runs = F.transform(f"ranks_{width}", lambda rank, i: F.struct(rank.alias("rank"), i.alias("start"), F.lit(width).alias("size")))
-    words = lambda run, step: F.get("words", run["start"] + step)
-    if width == 1:
-        return F.filter(runs, lambda run: words(run, 0) >= min_words)
-    each = lambda run: [words(run, step) for step in range(width)]
-    enough = lambda run: F.lit(True) if width == min_lines else reduce(add, each(run)) >= min_words
-    return F.filter(runs, lambda run: enough(run) & (F.least(*each(run)) < min_words))
+DOCUMENT = ["doc", "text_key"]
+#: What every position keeps: its number in the corpus and in its document, the lines from it on, and when a run counts.
+POSITION = [*DOCUMENT, "position", "at", "left", "enough"]
+
+
+def line_positions(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Every line of ``texts`` (``doc``, ``text_key``, ``body``) that is not blank, as a digest ``line`` with its position.
+
+    ``enough`` is the number of lines from which on a run that begins here counts.
+    """
+    lines = F.filter(F.split("body", "\n"), lambda line: line.rlike(WORD))
+    split = texts.select(*DOCUMENT, F.transform(lines, lambda line: F.struct(
+        F.unhex(F.md5(line.cast("binary"))).alias("line"), F.size(F.array_remove(F.split(line, BLANKS), "")).alias("words"))).alias("lines"))
+    order = [F.col("doc").asc_nulls_last(), F.col("text_key")]
+    single = split.repartitionByRange(*order).dropDuplicates(DOCUMENT).sortWithinPartitions(*order)
+    each = single.select(*DOCUMENT, F.col("lines.words").alias("words"), F.size("lines").alias("count"),
+                         F.posexplode("lines").alias("at", "one"))
+    enough = F.lit(min_lines)
+    for width in range(min_lines - 1, 0, -1):
+        words = F.aggregate(F.slice("words", F.col("at") + 1, width), F.lit(0), lambda total, more: total + more)
+        enough = F.when((F.col("one.words") if width == 1 else words) >= min_words, width).otherwise(enough)
+    return each.select(*DOCUMENT, F.monotonically_increasing_id().alias("position"), "at", (F.col("count") - F.col("at")).alias("left"),
+                       enough.alias("enough"), "one.line")
+
+
+def _ranked(runs: DataFrame, *content: str) -> DataFrame:
+    """The positions of ``runs`` that share their ``content`` with others, and the ``rank`` of each."""
+    # Written tables on both sides of a join let Spark split the rows of a frequent run over tasks.
+    intervals = written(runs.groupBy(*content).agg(F.min("position").alias("rank"), F.max("position").alias("last"))
+                        .filter("rank < last").drop("last"), "intervals")
+    return written(runs.join(intervals, list(content)).select(*POSITION, "rank"), "ranks")
+
+
+def suffix_intervals(positions: DataFrame, min_lines: int = MIN_LINES) -> dict[int, DataFrame]:
+    """Ranks of all positions in intervals of two or more, by the number of lines that these have in common.
+
+    The numbers are 1, 2, and so on to ``min_lines``, and from there on doubled until no run repeats.
+    """
+    width, ranks = 1, {1: _ranked(positions, "line")}
+    while not ranks[width].isEmpty():
+        more = 1 if width < min_lines else width
+        behind = ranks[more].select((F.col("position") - width).alias("position"), F.col("rank").alias("next"))
+        runs = ranks[width].filter(F.col("left") > width).withColumnRenamed("rank", "head").join(behind, "position")
+        ranks[width + more] = _ranked(runs, "head", "next")
+        width += more
+    return ranks
+
+
+def repeated_lines(intervals: dict[int, DataFrame]) -> DataFrame:
+    """Per document, the ascending numbers ``removed`` of its lines that are in a later copy of a run."""
+    later = reduce(DataFrame.union, [
+        ranks.filter((F.col("position") >= F.col("rank") + width) & (F.col("enough") <= width))
+        .select(*DOCUMENT, "at", (F.col("at") + width).alias("end")) for width, ranks in intervals.items()])
+    before = Window.partitionBy(*DOCUMENT).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    # Each run adds only the lines behind all earlier runs, so no line comes twice.
+    fresh = later.withColumn("start", F.greatest("at", F.max("end").over(before))).filter("start < end")
+    return fresh.select(*DOCUMENT, F.explode(F.sequence("start", F.col("end") - 1)).alias("line")).groupBy(*DOCUMENT).agg(
+        F.sort_array(F.collect_list("line")).alias("removed"))
 
 
 def cut_repeats(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_id", text: str = "text",
@@ -72,29 +104,14 @@ def cut_repeats(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_
     body = F.col(f"row.`{text}`")
     keyed = docs.select(F.struct("*").alias("row")).select(
         "row", F.col(f"row.`{doc_id}`").cast("long").alias("doc"), F.xxhash64(body).alias("text_key"))
-    lines = (keyed.filter(body.isNotNull()).select("doc", "text_key", F.split(body, "\n").alias("split"))
-             .withColumn("lines", F.filter(F.transform("split", lambda line, i: F.struct(line.alias("text"), i.alias("at"))),
-                                           lambda line: line["text"].rlike(WORD))))
-    counted = lines.withColumn("words", F.transform("lines", lambda line: F.size(F.array_remove(F.split(line["text"], BLANKS), ""))))
-    ranked = run_ranks(counted, "lines", min_lines).select(
-        "doc", "text_key", F.transform("lines", lambda line: line["at"]).alias("places"),
-        F.concat(*[_runs(width, min_words, min_lines) for width in range(1, min_lines + 1)]).alias("runs"))
-    # The outer form keeps Spark from testing the runs' size in a filter of its own, which would compute them again.
-    runs = ranked.select("doc", "text_key", "places", F.explode_outer("runs").alias("run")).select(
-        "run.rank", F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "text_key", "run.start").alias("place"),
-        F.slice("places", F.col("run.start") + 1, F.col("run.size")).alias("lines"))
-    # Written tables on both sides of a join let Spark split the rows of a frequent run over tasks.
-    intervals = written(runs.filter("rank is not null").groupBy("rank").agg(
-        F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last").select("rank", "first"), "intervals")
-    place, first = F.col("place"), F.col("first")
-    same = place["doc"].eqNullSafe(first["doc"]) & (place["text_key"] == first["text_key"])
-    later = runs.join(intervals, "rank").filter(F.when(same, place["start"] >= first["start"] + F.size("lines")).otherwise(True))
-    removed = (later.select(place["doc"].alias("doc"), place["text_key"].alias("text_key"), F.explode("lines").alias("line"))
-               .groupBy("doc", "text_key").agg(F.sort_array(F.collect_set("line")).alias("removed")))
-    removed = removed.withColumnsRenamed({"doc": "removed_doc", "text_key": "removed_key"})
+    positions = written(line_positions(keyed.filter(body.isNotNull()).select(*DOCUMENT, body.alias("body")), min_lines, min_words), "lines")
+    removed = repeated_lines(suffix_intervals(positions, min_lines)).withColumnsRenamed({"doc": "removed_doc", "text_key": "removed_key"})
     joined = keyed.join(removed, F.col("doc").eqNullSafe(F.col("removed_doc"))
                         & (F.col("text_key") == F.col("removed_key")), "left").select("row", "removed")
-    split = joined.withColumn("split", F.split(body, "\n"))
+    # From numbers among the lines that are not blank to numbers among all.
+    places = F.filter(F.transform("split", lambda line, i: F.when(line.rlike(WORD), i)), lambda place: place.isNotNull())
+    split = joined.withColumn("split", F.split(body, "\n")).withColumn("places", F.when(F.col("removed").isNotNull(), places)).withColumn(
+        "removed", F.transform("removed", lambda line: F.get("places", line)))
     cuts = split.withColumn("cuts", F.concat(F.array(F.lit(-1)), "removed", F.array(F.size("split"))))
     kept = F.flatten(F.transform("cuts", lambda cut, i: F.slice(
         F.col("split"), cut + 2, F.greatest(F.coalesce(F.get(F.col("cuts"), i + 1), cut + 1) - cut - 1, F.lit(0)))))

@@ -161,6 +161,27 @@ def test_a_single_repeated_line_goes_if_it_has_enough_words(spark):
     assert kept == dict(enumerate([texts[0], "two\n}", passage, "", texts[4], "five", texts[6]]))
 
 
+def test_repeated_lines_equal_a_plain_search(spark):
+    pick = random.Random(17)
+    lines = ["a", "b", "}", "four words are here", "five words are in here", "", "  "]
+    texts = ["\n".join(pick.choices(lines, k=pick.randint(0, 14))) for _ in range(60)]
+    texts += [texts[3] + "\n" + texts[5], "\n".join(["a", "b"] * 20), "\n".join(["a", "b"] * 20)]
+    seen, expected = [], {}
+    for key, text in enumerate(texts):
+        numbered = [(at, line) for at, line in enumerate(text.split("\n")) if WORD.search(line)]
+        own, gone = [line for _, line in numbered], set()
+        for start in range(len(own)):
+            for end in range(start + 1, len(own) + 1):
+                run = own[start:end]
+                if len(run) >= 3 or sum(len(WORD.findall(line)) for line in run) >= 5:
+                    if any(run == past[i:i + len(run)] for past in [*seen, own[:start]] for i in range(len(past) - len(run) + 1)):
+                        gone.update(at for at, _ in numbered[start:end])
+        seen.append(own)
+        expected[key] = "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
+    rows = line_dedup.cut_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)).collect()
+    assert {row["row"].doc_id: row.kept_text for row in rows} == expected
+
+
 def test_secrets_are_found_and_replaced(spark, docs, empty):
     key, code = "AKIA" + "ABCDEFGH12345678", "0123456789abcdef" * 2
     texts = [f'é token = "{code}" and {key}.', "password: short", "PASSWD=longenough1;", None]
