@@ -13,6 +13,10 @@ A run counts from ``MIN_WORDS`` words on, be it a single line, or from
 ``MIN_LINES`` lines on.  So a lone bracket stays, while repeated boilerplate
 and passages go.
 
+A text that equals an earlier document's is one run from end to end.  Such
+copies are settled first and never numbered, so neither large groups of copies
+nor long texts with a copy add to the doubling.
+
 All of it is built from column expressions, aggregates and joins.  Intervals
 are counted before the shuffle, so a run that fills a third of the corpus
 arrives as a few rows, and the join back to its copies can be split.
@@ -32,7 +36,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.staging import written
+from shelfcast.llm.staging import settled, written
 
 MIN_WORDS = 5
 MIN_LINES = 3
@@ -40,17 +44,28 @@ WORD = r"[^\x20\x09-\x0D]"
 BLANKS = r"[\x20\x09-\x0D]+"
 DOCUMENT = ["doc", "text_key"]
 #: What every position keeps: its number in the corpus and in its document, the lines from it on, and when a run counts.
-POSITION = [*DOCUMENT, "position", "at", "left", "enough"]
+POSITION = ["position", "at", "left", "enough"]
 
 
-def line_positions(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Every line of ``texts`` (``doc``, ``text_key``, ``body``) that is not blank, as a digest ``line`` with its position.
+def split_texts(texts: DataFrame) -> DataFrame:
+    """The lines of ``texts`` (``doc``, ``text_key``, ``body``) that are not blank, as digests with their numbers of words.
 
-    ``enough`` is the number of lines from which on a run that begins here counts.
+    ``copied`` tells whether an earlier document has the same text.
     """
     lines = F.filter(F.split("body", "\n"), lambda line: line.rlike(WORD))
-    split = texts.select(*DOCUMENT, F.transform(lines, lambda line: F.struct(
-        F.unhex(F.md5(line.cast("binary"))).alias("line"), F.size(F.array_remove(F.split(line, BLANKS), "")).alias("words"))).alias("lines"))
+    split = written(texts.select(*DOCUMENT, F.unhex(F.md5(F.col("body").cast("binary"))).alias("whole"), F.transform(lines, lambda line: F.struct(
+        F.unhex(F.md5(line.cast("binary"))).alias("line"), F.size(F.array_remove(F.split(line, BLANKS), "")).alias("words"))).alias("lines")), "texts")
+    place = F.struct(F.col("doc").isNull().alias("unnamed"), *DOCUMENT)
+    groups = written(split.groupBy("whole").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                     .filter("first < last").drop("last"), "copied-texts")
+    return split.join(groups, "whole", "left").select(*DOCUMENT, "lines", F.coalesce(F.col("first") < place, F.lit(False)).alias("copied"))
+
+
+def line_positions(split: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Every line of the documents in ``split``, as a digest ``line`` with its position.
+
+    ``enough`` is the number of lines from which on a run that begins here counts.
+    """
     order = [F.col("doc").asc_nulls_last(), F.col("text_key")]
     single = split.repartitionByRange(*order).dropDuplicates(DOCUMENT).sortWithinPartitions(*order)
     each = single.select(*DOCUMENT, F.col("lines.words").alias("words"), F.size("lines").alias("count"),
@@ -87,25 +102,38 @@ def suffix_intervals(positions: DataFrame, min_lines: int = MIN_LINES) -> dict[i
 
 
 def repeated_lines(intervals: dict[int, DataFrame]) -> DataFrame:
-    """Per document, the ascending numbers ``removed`` of its lines that are in a later copy of a run."""
+    """The ascending numbers ``removed`` of the lines in a later copy of a run, by the ``position`` where their document begins."""
     later = reduce(DataFrame.union, [
         ranks.filter((F.col("position") >= F.col("rank") + width) & (F.col("enough") <= width))
-        .select(*DOCUMENT, "at", (F.col("at") + width).alias("end")) for width, ranks in intervals.items()])
-    before = Window.partitionBy(*DOCUMENT).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+        .select((F.col("position") - F.col("at")).alias("position"), "at", (F.col("at") + width).alias("end"))
+        for width, ranks in intervals.items()])
+    before = Window.partitionBy("position").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     # Each run adds only the lines behind all earlier runs, so no line comes twice.
     fresh = later.withColumn("start", F.greatest("at", F.max("end").over(before))).filter("start < end")
-    return fresh.select(*DOCUMENT, F.explode(F.sequence("start", F.col("end") - 1)).alias("line")).groupBy(*DOCUMENT).agg(
+    return fresh.select("position", F.explode(F.sequence("start", F.col("end") - 1)).alias("line")).groupBy("position").agg(
         F.sort_array(F.collect_list("line")).alias("removed"))
 
 
+def lines_to_remove(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """The ascending numbers ``removed`` of the lines that go, for each document of ``texts`` that loses any."""
+    split = split_texts(texts)
+    words = F.aggregate("lines.words", F.lit(0), lambda total, more: total + more)
+    copies = split.filter(F.col("copied") & (F.size("lines") > 0) & ((F.size("lines") >= min_lines) | (words >= min_words)))
+    positions = written(line_positions(split.filter(~F.col("copied")).drop("copied"), min_lines, min_words), "lines")
+    removed = repeated_lines(suffix_intervals(positions, min_lines))
+    return positions.filter("at = 0").join(removed, "position").select(*DOCUMENT, "removed").union(
+        copies.dropDuplicates(DOCUMENT).select(*DOCUMENT, F.sequence(F.lit(0), F.size("lines") - 1)))
+
+
 def cut_repeats(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_id", text: str = "text",
                 min_words: int = MIN_WORDS) -> DataFrame:
     """The input as struct ``row`` with ``n_lines``, ``n_removed`` and ``kept_text``."""
     body = F.col(f"row.`{text}`")
     keyed = docs.select(F.struct("*").alias("row")).select(
         "row", F.col(f"row.`{doc_id}`").cast("long").alias("doc"), F.xxhash64(body).alias("text_key"))
-    positions = written(line_positions(keyed.filter(body.isNotNull()).select(*DOCUMENT, body.alias("body")), min_lines, min_words), "lines")
-    removed = repeated_lines(suffix_intervals(positions, min_lines)).withColumnsRenamed({"doc": "removed_doc", "text_key": "removed_key"})
+    texts = keyed.filter(body.isNotNull()).select(*DOCUMENT, body.alias("body"))
+    removed = settled(docs.sparkSession, lambda: lines_to_remove(texts, min_lines, min_words), "repeated-lines").withColumnsRenamed(
+        {"doc": "removed_doc", "text_key": "removed_key"})
     joined = keyed.join(removed, F.col("doc").eqNullSafe(F.col("removed_doc"))
                         & (F.col("text_key") == F.col("removed_key")), "left").select("row", "removed")
     # From numbers among the lines that are not blank to numbers among all.

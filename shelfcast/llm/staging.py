@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from shelfcast.session import shared_dir
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
+#: Folders of the tables that the running ``settled`` step has written so far.
+_STEPS: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 
 #: Bytes of files that a task reads.
 READ_BYTES = 16 << 20
@@ -57,9 +59,28 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(spark, name)
     with _freed_shuffles(spark):
         df.write.parquet(path)
+    if (steps := _STEPS.get()) is not None:
+        steps.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settled(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Write what ``build`` returns, and delete the tables that it wrote on the way there."""
+    steps: list[str] = []
+    outer = _STEPS.set(steps)
+    try:
+        result = build()
+        _STEPS.reset(outer)
+        outer = None
+        return written(result, name)
+    finally:
+        if outer is not None:
+            _STEPS.reset(outer)
+        for path in steps:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def file_system(path: str):
     """The pyarrow file system of a path or URI, and the path within it."""
     from pyarrow import fs
