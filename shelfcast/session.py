@@ -68,9 +68,9 @@ def ship_package(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written stages and checkpoints.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``.  Only when
-    the session has none (a local run or a test) is a fresh local folder made
-    and registered as the checkpoint folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir``.  A local
+    session without one gets a fresh local folder; on a cluster that is an
+    error, as its machines could not read each other's files.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -81,6 +81,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="shelfcast-work-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
