@@ -1,11 +1,9 @@
-"""Removal of passages that an earlier document already holds, by relative Lempel-Ziv parsing.
-
-The reference of a document is every document with a smaller id.  It is
-indexed in blocks, one for each partition of a hash, and a document is parsed
-against all blocks at once: it falls into factors, the longest stretches in
-which every window of ``WINDOW`` words starts in the reference too.  Where one
-factor ends, the windows that reach across its end are looked up as well, so
-that a passage put together from several sources is still found whole.
+"""Removal of passages that an earlier document already holds, by a join of word windows.
+
+Every window of ``WINDOW`` words is looked up by its hash among those of all
+documents with a smaller id.  Windows found there that overlap or adjoin make
+up one removed stretch, so a passage put together from several sources is still
+found whole.  Windows are compared by 64-bit hashes, not word by word.
 
 To keep the index small, windows meet in two steps.  Equal windows choose the
 same anchor, the short run of words with the smallest hash in them, so first
