@@ -1,13 +1,14 @@
 """Enrichment of the sales facts: oil prices, holiday scopes and the merged table.
 
-The fact table is shuffled at most once (to drop repeated ids).  Stores, oil
+The fact table is shuffled once, by date and store: that brings the copies of
+an id together as well as a store's day and its ticket count.  Stores, oil
 quotes, transactions and holiday flags come from files whose size Spark knows:
 it broadcasts the small ones and shuffles for the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.common import distinct_copies
@@ -28,9 +29,17 @@ LOCAL, REGIONAL, NATIONAL = "Local", "Regional", "National"
 
 
 def union_facts(history: DataFrame, horizon: DataFrame) -> DataFrame:
-    """History rows then horizon rows by column name, horizon sales null, each id once."""
-    facts = history.unionByName(horizon, allowMissingColumns=True)
-    return distinct_copies(facts.select("id", "date", "store_nbr", "family", "sales", "onpromotion"))
+    """History rows then horizon rows by column name, horizon sales null, each id once.
+
+    Copies agree in date and store, so dealing the rows out by these is enough to
+    find them.  One sort then puts copies side by side, and the rows in the order
+    that a join by date and store needs.  Rows that follow each other in the
+    input stay together, which keeps the shuffled and the written files small.
+    """
+    columns = ["date", "store_nbr", "id", "family", "sales", "onpromotion"]
+    facts = history.unionByName(horizon, allowMissingColumns=True).select(*columns).repartition("date", "store_nbr")
+    copy = F.row_number().over(Window.partitionBy(*columns).orderBy("date"))
+    return facts.withColumn("_copy", copy).filter("_copy = 1").drop("_copy")
 
 
 def oil_backfill(oil: DataFrame, price: str = "dcoilwtico", out: str = "price") -> DataFrame:
@@ -148,8 +157,9 @@ def fill_transactions(merged: DataFrame) -> DataFrame:
 def merge_sources(src: Sources, fanout: bool = False) -> DataFrame:
     """Sales history and horizon joined with every side input into one table."""
     facts = union_facts(src.sales_history, src.sales_horizon)
-    merged = join_stores(facts, src.store_info)
+    # Transactions come first, while the rows still lie as that join needs them.
+    merged = join_transactions(facts, src.store_transactions)
+    merged = join_stores(merged, src.store_info)
     merged = join_oil(merged, src.oil_prices)
-    merged = join_transactions(merged, src.store_transactions)
     merged = join_holidays(merged, src.holiday_calendar, fanout)
     return merged.select(*MERGED_COLUMNS)
