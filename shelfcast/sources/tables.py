@@ -120,13 +120,15 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
 def csv_sink(df: DataFrame, path: str, index_by: list[str] | None = None) -> None:
     """Overwrite a headed CSV, optionally led by a gap-free ``index`` column; ``csv_scan`` reads the same values back.
 
-    Null and empty text both become an empty field.
+    Null and empty text both become an empty field.  The part files are
+    compressed: text takes many times the room of the same Parquet table, and
+    a file with quoted line breaks is read by one task either way.
     """
     if index_by:
         from shelfcast.operators.ordering import row_index
         df = row_index(df, index_by, name="index")
         df = df.select("index", *[c for c in df.columns if c != "index"])
-    df.write.mode("overwrite").options(**CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=CSV_ROWS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=CSV_ROWS, compression="gzip").csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

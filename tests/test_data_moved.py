@@ -39,3 +39,11 @@ def test_sales_are_shuffled_once_for_copies_and_ticket_counts(spark, capsys, no_
     found = {row.id: (row.sales, row.transactions) for row in merged.collect()}
     assert merged.count() == 7
     assert found == {0: (0.0, 50), 1: (1.0, None), 2: (2.0, None), 3: (3.0, 70), 4: (None, None), 5: (5.0, None), 9: (None, 70)}
+
+
+def test_csv_files_are_compressed(spark, tmp_path):
+    table = spark.range(20_000).select(F.lit(DAY).alias("date"), F.col("id").cast("double").alias("dcoilwtico"))
+    csv_sink(table, str(tmp_path / "t.csv"))
+    files = [path for path in (tmp_path / "t.csv").iterdir() if path.name.startswith("part-")]
+    assert sum(path.stat().st_size for path in files) < 10 * 20_000
+    assert csv_scan(spark, str(tmp_path / "t.csv"), SCHEMAS["oil_prices"]).agg(F.sum("dcoilwtico")).first()[0] == sum(range(20_000))
