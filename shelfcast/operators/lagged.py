@@ -31,21 +31,35 @@ def _level(sales: str = "sales") -> Column:
     return F.log1p(F.greatest(F.col(sales), F.lit(0.0)))
 
 
-def recent_sales(rows: DataFrame, origins: list[dt.date]) -> DataFrame:
-    """Per series and ``origin``: last level, trailing means, means by weekday and usual promotions, all before the origin.
+def origins(first_day: dt.date) -> list[dt.date]:
+    """``first_day`` and the past days to learn from for a forecast made on it."""
+    return [first_day - dt.timedelta(days=STEPS * back) for back in range(ORIGINS + 1)]
 
-    A row counts for every later origin.  There are few of these, and Spark adds
-    the rows up before it shuffles them.
+
+def recent_sales(rows: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Per series and ``origin`` of ``days``: last level, trailing means, means by weekday and usual promotions, all before it.
+
+    Only rows that some mean reaches are repeated for each origin.  Of the
+    others, a series needs the newest row between two origins.
     """
-    known = rows.filter("sales is not null").select(
-        *SERIES, "date", "id", "weekday", F.log1p(F.greatest(F.coalesce("promo", F.lit(0)), F.lit(0))).alias("promo"),
-        _level().alias("y"), F.explode(F.array(*map(F.lit, origins))).alias("origin")).filter("date < origin")
-    age = F.datediff("origin", "date")
+    days = sorted(days)
+    origin = F.explode(F.array(*map(F.lit, days))).alias("origin")
+    known = rows.filter("sales is not null")
+    until = F.coalesce(*[F.when(F.col("date") < F.lit(day), F.lit(day)) for day in days])
+    newest = known.select(*SERIES, until.alias("until"), F.struct("date", "id", _level().alias("y")).alias("row")).filter(
+        "until is not null").groupBy(*SERIES, "until").agg(F.max("row").alias("row"))
+    last = newest.select(*SERIES, "until", "row", origin).filter("until <= origin").groupBy(*SERIES, "origin").agg(
+        F.max("row").getField("y").alias("last"))
+    reach, age = max(*TRAILING, SEASON), F.datediff("origin", "date")
+    near = known.filter(F.col("date") >= F.lit(days[0] - dt.timedelta(days=reach))).select(
+        *SERIES, "date", "weekday", F.log1p(F.greatest(F.coalesce("promo", F.lit(0)), F.lit(0))).alias("promo"),
+        _level().alias("y"), origin).filter((age > 0) & (age <= reach))
     within = lambda days, value: F.avg(F.when(age <= days, F.col(value)))
-    return known.groupBy(*SERIES, "origin").agg(
-        F.max_by("y", F.struct("date", "id")).alias("last"), *[within(days, "y").alias(f"mean_{days}") for days in TRAILING],
+    means = near.groupBy(*SERIES, "origin").agg(
+        *[within(days, "y").alias(f"mean_{days}") for days in TRAILING],
         F.array(*[F.avg(F.when((age <= SEASON) & (F.col("weekday") == day), F.col("y"))) for day in range(7)]).alias("weekdays"),
         within(SEASON, "promo").alias("promo_usual"))
+    return last.join(means, [*SERIES, "origin"], "left")
 
 
 def examples(targets: DataFrame, recent: DataFrame) -> DataFrame:
@@ -60,18 +74,20 @@ def examples(targets: DataFrame, recent: DataFrame) -> DataFrame:
         "event_now": F.coalesce("events", F.lit(False)).cast("double")}).drop("weekdays")
 
 
-def forecast(history: DataFrame, targets: DataFrame, first_day: dt.date) -> DataFrame:
+def forecast(history: DataFrame, targets: DataFrame, first_day: dt.date, recent: DataFrame | None = None) -> DataFrame:
     """``targets`` with ``forecast``, in units, and ``last_value``, the sales that the series had last.
 
     Both frames have the columns of the cleaned table.  Sales from
     ``first_day`` on are never read.  Without anything to learn from, the
     forecast is the last value; it is null only for a series without known sales.
+    ``recent`` is the ``recent_sales`` of the history at all ``origins`` of
+    ``first_day``, if several forecasts share it.
     """
     before = history.filter(F.col("date") < F.lit(first_day))
-    past = [first_day - dt.timedelta(days=STEPS * back) for back in range(1, ORIGINS + 1)]
-    recent = small_side(recent_sales(before, [first_day, *past]))
+    if recent is None:
+        recent = small_side(recent_sales(before, origins(first_day)))
     back = F.ceil(F.datediff(F.lit(first_day), "date") / STEPS).cast("int")
-    lessons = before.filter((F.col("date") >= F.lit(past[-1])) & F.col("sales").isNotNull()).withColumn(
+    lessons = before.filter((F.col("date") >= F.lit(origins(first_day)[-1])) & F.col("sales").isNotNull()).withColumn(
         "origin", F.date_sub(F.lit(first_day), back * STEPS))
     fitting = examples(lessons, recent).filter("last is not null").select(*LEVELS, *KNOWN, _level().alias("label"))
     asked = examples(targets.withColumn("origin", F.lit(first_day)), recent)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import log1p_defined
 from shelfcast.operators import lagged
 from shelfcast.operators.clean import CleanConfig
+from shelfcast.operators.common import small_side
 from shelfcast.plans.preparation import cleaned_table
 from shelfcast.plans.stages import run_key
 from shelfcast.session import output_path
@@ -22,8 +23,9 @@ TEST_START = HORIZON_START - dt.timedelta(days=lagged.STEPS)
 def forecast_parts(clean: DataFrame) -> DataFrame:
     """Both parts of the cleaned rows with their forecasts; each part has a model of its own, from the days before it."""
     history, horizon = clean.filter("split = 'train'"), clean.filter("split = 'horizon'")
-    test = lagged.forecast(history, history.filter(F.col("date") >= F.lit(TEST_START)), TEST_START)
-    ahead = lagged.forecast(history, horizon, HORIZON_START)
+    recent = small_side(lagged.recent_sales(history, list({*lagged.origins(TEST_START), *lagged.origins(HORIZON_START)})))
+    test = lagged.forecast(history, history.filter(F.col("date") >= F.lit(TEST_START)), TEST_START, recent)
+    ahead = lagged.forecast(history, horizon, HORIZON_START, recent)
     return test.withColumn("part", F.lit("test")).union(ahead.withColumn("part", F.lit("horizon")))
 
 

@@ -47,3 +47,21 @@ def test_csv_files_are_compressed(spark, tmp_path):
     files = [path for path in (tmp_path / "t.csv").iterdir() if path.name.startswith("part-")]
     assert sum(path.stat().st_size for path in files) < 10 * 20_000
     assert csv_scan(spark, str(tmp_path / "t.csv"), SCHEMAS["oil_prices"]).agg(F.sum("dcoilwtico")).first()[0] == sum(range(20_000))
+
+
+def test_only_recent_rows_are_repeated_for_each_origin(spark, tmp_path, capsys):
+    days = {"a": range(1, 500), "b": [450], "c": [3, 130, 131]}
+    rows = [(i, DAY - dt.timedelta(days=age), 1, name, float(age % 13), 0, age % 7)
+            for name, ages in days.items() for i, age in enumerate(ages)]
+    spark.createDataFrame(rows, "id long, date date, store_nbr long, products string, sales double, promo long, weekday int").write.parquet(
+        str(tmp_path / "rows"))
+    recent = lagged.recent_sales(spark.read.parquet(str(tmp_path / "rows")), [DAY, DAY - dt.timedelta(days=100)])
+    found = {(row.products, (DAY - row.origin).days): row for row in recent.collect()}
+    assert set(found) == {(name, back) for name in days for back in (0, 100)}
+    for (name, back), row in found.items():
+        known = {age - back: math.log1p(age % 13) for age in days[name] if age > back}
+        assert row["last"] == pytest.approx(known[min(known)])
+        for size in lagged.TRAILING:
+            inside = [level for age, level in known.items() if age <= size]
+            assert row[f"mean_{size}"] == (pytest.approx(sum(inside) / len(inside)) if inside else None)
+    assert "GreaterThanOrEqual(date," in _plan(recent, capsys)
