@@ -68,16 +68,25 @@ def rolling_mean_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return trailing_means(_daily_history_totals(spark, data_dir), "total", DAILY_WINDOWS, ["date"])
 
 
+def _series_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales history with normalised families, each id once, dealt out by series and sorted as windows over a series need it.
+
+    Copies of an id belong to the same day of the same series, so they lie side by side there.
+    """
+    rows = load_sources(spark, data_dir).sales_history.withColumn("family", normalize_label("family"))
+    copy = F.row_number().over(Window.partitionBy("store_nbr", "family", "date", "id").orderBy("date"))
+    return rows.repartition("store_nbr", "family").withColumn("_copy", copy).filter("_copy = 1").drop("_copy")
+
+
 def rolling_mean_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 7 and 30-row means of sales within each store and family series."""
-    sales = dedupe_ids(load_sources(spark, data_dir).sales_history).withColumn("family", normalize_label("family"))
-    out = trailing_means(sales, "sales", [7, 30], ["date", "id"], ["store_nbr", "family"])
+    out = trailing_means(_series_history(spark, data_dir), "sales", [7, 30], ["date", "id"], ["store_nbr", "family"])
     return out.select("id", "store_nbr", "family", "date", "ma_7", "ma_30")
 
 
 def rolling_mean_series_promo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 7 and 30-row means of promotions within each series, beside those of sales."""
-    rows = dedupe_ids(load_sources(spark, data_dir).sales_history).withColumn("family", normalize_label("family"))
+    rows = _series_history(spark, data_dir)
     for name, column in (("sales", "sales"), ("promo", "onpromotion")):
         rows = trailing_means(rows, column, [7, 30], ["date", "id"], ["store_nbr", "family"], prefix=f"{name}_ma_")
     return rows.select("id", "store_nbr", "family", "date", "sales_ma_7", "sales_ma_30", "promo_ma_7", "promo_ma_30")

@@ -41,6 +41,10 @@ def test_sales_are_shuffled_once_for_copies_and_ticket_counts(spark, capsys, no_
     assert found == {0: (0.0, 50), 1: (1.0, None), 2: (2.0, None), 3: (3.0, 70), 4: (None, None), 5: (5.0, None), 9: (None, 70)}
 
 
+def test_means_within_series_shuffle_the_history_once(spark, small_dir, capsys):
+    assert _plan(series.rolling_mean_series_promo(spark, small_dir), capsys).count("Exchange hashpartitioning") == 1
+
+
 def test_csv_files_are_compressed(spark, tmp_path):
     table = spark.range(20_000).select(F.lit(DAY).alias("date"), F.col("id").cast("double").alias("dcoilwtico"))
     csv_sink(table, str(tmp_path / "t.csv"))
