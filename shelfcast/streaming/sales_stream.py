@@ -75,9 +75,10 @@ def merge_stream(spark: SparkSession, source: str, data_dir: str, out_dir: str,
     _use_disk_state(spark)
     src = load_sources(spark, data_dir)
     rows = sales_stream(spark, source, file_glob, max_files_per_trigger)
-    merged = join_stores(rows, src.store_info)
+    # Transactions come first: that join may shuffle the rows, which are narrow here.
+    merged = join_transactions(rows, src.store_transactions)
+    merged = join_stores(merged, src.store_info)
     merged = join_oil(merged, src.oil_prices)
-    merged = join_transactions(merged, src.store_transactions)
     merged = join_holidays(merged, src.holiday_calendar).select(*MERGED_COLUMNS)
     writer = (merged.writeStream.outputMode("append").format("parquet")
                     .option("path", f"{out_dir}/rows").option("checkpointLocation", f"{out_dir}/checkpoint"))
