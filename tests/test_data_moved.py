@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import enrich, lagged
+from shelfcast.operators import enrich, features, lagged, ordering
 from shelfcast.plans import series
 from shelfcast.sources.tables import SCHEMAS, csv_scan, csv_sink
 
@@ -45,6 +45,21 @@ def test_means_within_series_shuffle_the_history_once(spark, small_dir, capsys):
     assert _plan(series.rolling_mean_series_promo(spark, small_dir), capsys).count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("n", [0, 1, 7, 200])
+def test_rows_find_their_part_without_a_shuffle(spark, monkeypatch, capsys, n):
+    monkeypatch.setattr(ordering, "RANGE", 8)
+    rows = [(i * 7 % 211, DAY + dt.timedelta(days=i // 50), "train") for i in range(n)]
+    ahead = [(500 + i, DAY + dt.timedelta(days=30), "horizon") for i in range(3)]
+    parted = features.assign_parts(spark.createDataFrame(rows + ahead, "id long, date date, split string"))
+    assert "Exchange" not in _plan(parted, capsys)
+    found = {row.id: row.part for row in parted.collect()}
+    ids = [row[0] for row in sorted(rows, key=lambda row: (row[1], row[0]))]
+    rest = math.ceil(n * 0.4)
+    train, test = n - rest, n - math.ceil(rest / 2)
+    expected = {i: "train" if at < train else "validation" if at < test else "test" for at, i in enumerate(ids)}
+    assert found == expected | {row[0]: "horizon" for row in ahead}
+
+
 def test_csv_files_are_compressed(spark, tmp_path):
     table = spark.range(20_000).select(F.lit(DAY).alias("date"), F.col("id").cast("double").alias("dcoilwtico"))
     csv_sink(table, str(tmp_path / "t.csv"))
