@@ -67,6 +67,19 @@ def test_training_lowers_the_loss_on_a_learnable_target(kind):
     assert losses[-1] < 0.5 * baseline
 
 
+@pytest.mark.parametrize("kind", ["lstm", "gru"])
+def test_a_batch_trains_alike_in_one_piece_and_in_several(kind, monkeypatch):
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(50, 6, 3)), rng.normal(size=50)
+    start, found = K.init_params(kind, n_in=3, units=4, seed=1), []
+    for size in (7, 1000):
+        monkeypatch.setattr(K, "CHUNK", size)
+        found.append(K.train_epoch(kind, start, x, y, batch=30, lr=1e-3, dropout=0.2, seed=2))
+    for name in start:
+        np.testing.assert_allclose(found[0][0][name], found[1][0][name], atol=1e-5)
+    assert found[0][1] == pytest.approx(found[1][1], rel=1e-5)
+
+
 def _series_rows(seed: int = 4, n: int = 80) -> list[tuple]:
     rng = np.random.default_rng(seed)
     rows = []
