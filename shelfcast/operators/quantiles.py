@@ -2,11 +2,11 @@
 
 ``F.percentile`` keeps every distinct value of a group in one aggregation
 buffer, so a large group (or the whole table, for global quartiles) lands in
-one task.  Here the values are first counted per (group, value), which a
-map-side partial aggregate collapses, and the counts are summed in buckets
-that follow the order of the values.  Running sums over the buckets, a short
-table, show which of them hold the ranks looked for.  Only the values in those
-are sorted, and the two order statistics around each quantile are interpolated
+one task.  Here the rows are first counted in buckets that follow the order of
+the values, which a map-side partial aggregate collapses.  Running sums over
+the buckets, a short table, show which of them hold the ranks looked for.  Only
+the values in those are counted one by one and sorted, so memory does not grow
+with the number of different values, and the two order statistics around each quantile are interpolated
 as ``percentile`` / ``quantile_cont`` do: with ``h = q (n - 1)``, the result is
 ``x[floor(h)] + (h - floor(h)) (x[ceil(h)] - x[floor(h)])``.
 """
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.common import small_side
+
 #: Buckets for each unit of the logarithm; one holds values that differ by a thousandth.
 BUCKETS = 1024
 
@@ -35,11 +37,10 @@ def exact_quantiles(df: DataFrame, col: str, qs: list[float], by: list[str] | No
     """
     by = list(by or [])
     group = F.struct(*by) if by else F.struct(F.lit(0))
-    counted = (df.select(group.alias("_g"), F.col(col).cast("double").alias("_v")).filter("_v is not null")
-                 .groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", _bucket(F.col("_v"))))
+    rows = df.select(group.alias("_g"), F.col(col).cast("double").alias("_v")).filter("_v is not null").withColumn("_b", _bucket(F.col("_v")))
     whole = Window.partitionBy("_g")
     running = whole.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    buckets = counted.groupBy("_g", "_b").agg(F.sum("_c").alias("_held")).select(
+    buckets = rows.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_held")).select(
         "_g", "_b", "_held", (F.sum("_held").over(running) - F.col("_held")).alias("_before"), F.sum("_held").over(whole).alias("_n"))
     h = [F.lit(float(q)) * (F.col("_n") - 1).cast("double") for q in qs]
     ranks = F.array(*[rank(at) for at in h for rank in (F.floor, F.ceil)])
@@ -47,7 +48,8 @@ def exact_quantiles(df: DataFrame, col: str, qs: list[float], by: list[str] | No
 
     inside = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     end = F.col("_before") + F.sum("_c").over(inside)
-    placed = counted.join(buckets.filter(holds).drop("_held"), ["_g", "_b"]).withColumn("_end", end)
+    near = rows.join(small_side(buckets.filter(holds).drop("_held")), ["_g", "_b"])
+    placed = near.groupBy("_g", "_b", "_v", "_before", "_n").agg(F.count(F.lit(1)).alias("_c")).withColumn("_end", end)
     at_rank = lambda rank: F.max(F.when((rank >= F.col("_end") - F.col("_c")) & (rank < F.col("_end")), F.col("_v")))
     picks = [pick for i, at in enumerate(h) for pick in (
         at_rank(F.floor(at)).alias(f"_lo{i}"), at_rank(F.ceil(at)).alias(f"_hi{i}"), F.first(at - F.floor(at)).alias(f"_part{i}"))]

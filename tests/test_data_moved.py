@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import enrich, features, lagged, ordering
+from shelfcast.operators import enrich, features, lagged, ordering, quantiles
 from shelfcast.plans import series
 from shelfcast.sources.tables import SCHEMAS, csv_scan, csv_sink
 
@@ -60,6 +60,14 @@ def test_rows_find_their_part_without_a_shuffle(spark, monkeypatch, capsys, n):
     assert found == expected | {row[0]: "horizon" for row in ahead}
 
 
+def test_quartiles_count_only_the_values_around_them(spark, capsys):
+    found = quantiles.exact_quantiles(spark.range(100_001).withColumn("even", F.col("id") % 2 == 0), "id", [0.25, 0.5], by=["even"])
+    # Below the join with the buckets that hold the quartiles, no value is counted.
+    assert "Aggregate" not in _plan(found, capsys).split("Join", 1)[1]
+    assert {row.even: (row.n, row.quantiles) for row in found.collect()} == {
+        True: (50_001, [25_000.0, 50_000.0]), False: (50_000, [25_000.5, 50_000.0])}
+
+
 def test_csv_files_are_compressed(spark, tmp_path):
     table = spark.range(20_000).select(F.lit(DAY).alias("date"), F.col("id").cast("double").alias("dcoilwtico"))
     csv_sink(table, str(tmp_path / "t.csv"))
