@@ -52,6 +52,13 @@ def test_recurrent_gradients_match_finite_differences(kind):
             assert math.isclose(grads[name].ravel()[i], numeric, rel_tol=1e-4, abs_tol=1e-6), (name, i)
 
 
+def test_one_product_gives_all_gates_of_a_step():
+    rng = np.random.default_rng(3)
+    W, U, b, x, before = (rng.normal(size=size) for size in ((3, 16), (4, 16), 16, 3, 4))
+    i, f, g, o = np.split(x @ W + before @ U + b, 4)
+    np.testing.assert_allclose(K._lstm_weights(W, U, b) @ [*before, *x, 1], [*i, *f, *o, *g])
+
+
 @pytest.mark.parametrize("kind", ["lstm", "gru"])
 def test_training_lowers_the_loss_on_a_learnable_target(kind):
     rng = np.random.default_rng(2)
